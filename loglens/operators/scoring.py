@@ -10,6 +10,10 @@ expressions (no exception ever reaches a task): the first that applies of
 
 Failing rows are given known-valid filler values, go through the same fitted models as the
 others (so the plan stays one narrow map) and get null outputs afterwards.
+
+Consumers should not filter on ``error`` before an aggregate: the optimizer pushes such a
+filter below the decoding projection, which then appears twice in the generated code. Count
+non-null outputs instead (``count(inferred)``) and drop empty groups after aggregating.
 """
 
 from __future__ import annotations
@@ -60,22 +64,29 @@ def decode_events(records: DataFrame, spec: FeatureSpec) -> DataFrame:
         utf8_text(F.col("value")).alias("value"),
     )
     parsed = with_parsed(texts, "value")
-    action = F.try_variant_get(F.col("_json"), "$.action", "variant")
-    time_member = member(F.col("_json"), "time")
-    staged = parsed.withColumns(
-        {
-            "_action": action,
-            "_time_text": F.when(
-                F.schema_of_variant(time_member) == F.lit("STRING"),
-                F.try_variant_get(time_member, "$", "string"),
-            ),
-        }
+    fields = spec.numeric + spec.categorical + (spec.label,)
+    # Each stage is its own projection, so no variant expression is evaluated twice and the
+    # generated code stays small enough for whole-stage code generation.
+    members = parsed.select(
+        *passthrough,
+        "key",
+        "value",
+        "_is_object",
+        member(F.col("_json"), "time").alias("_time"),
+        *[
+            F.try_variant_get(F.col("_json"), f'$.action["{spec.event_name(c)}"]', "variant").alias(f"_m{i}")
+            for i, c in enumerate(fields)
+        ],
+    )
+    kinds = members.select(
+        "*",
+        F.schema_of_variant(F.col("_time")).alias("_time_kind"),
+        *[F.schema_of_variant(F.col(f"_m{i}")).alias(f"_k{i}") for i in range(len(fields))],
     )
     typed: dict[str, Column] = {}
-    type_ok = F.lit(True)
-    for c in spec.numeric + spec.categorical + (spec.label,):
-        raw = member(F.col("_action"), spec.event_name(c))
-        kind = F.schema_of_variant(raw)
+    checks = []
+    for i, c in enumerate(fields):
+        raw, kind = F.col(f"_m{i}"), F.col(f"_k{i}")
         if c in spec.integer:
             ok = kind.rlike(_INTEGER_TYPES)
             typed[c] = F.when(ok, F.try_variant_get(raw, "$", "bigint").cast("int"))
@@ -85,21 +96,28 @@ def decode_events(records: DataFrame, spec: FeatureSpec) -> DataFrame:
         else:
             ok = kind == F.lit("STRING")
             typed[c] = F.when(ok, F.try_variant_get(raw, "$", "string"))
-        type_ok = type_ok & F.coalesce(ok, F.lit(False))
-    event_time = parse_event_time(F.col("_time_text"))
-    error = (
-        F.when(~F.col("_is_object"), F.lit(INVALID_JSON))
-        .when(~type_ok, F.lit(BAD_FIELD))
-        .when(event_time.isNull(), F.lit(BAD_TIME))
+        checks.append(F.coalesce(ok, F.lit(False)).alias(f"_ok{i}"))
+    time_text = F.when(
+        F.col("_time_kind") == F.lit("STRING"), F.try_variant_get(F.col("_time"), "$", "string")
     )
-    return staged.select(
+    values = kinds.select(
         *passthrough,
         "key",
         "value",
+        "_is_object",
         *[expr.alias(c) for c, expr in typed.items()],
-        event_time.alias("time"),
-        error.alias("error"),
+        *checks,
+        parse_event_time(time_text).alias("time"),
+    )
+    type_ok = F.lit(True)
+    for i in range(len(fields)):
+        type_ok = type_ok & F.col(f"_ok{i}")
+    error = (
+        F.when(~F.col("_is_object"), F.lit(INVALID_JSON))
+        .when(~type_ok, F.lit(BAD_FIELD))
+        .when(F.col("time").isNull(), F.lit(BAD_TIME))
     )
+    return values.select(*passthrough, "key", "value", *typed.keys(), "time", error.alias("error"))
 
 
 def unseen_check(spec: FeatureSpec, known: dict[str, Sequence[str]]) -> Column:
@@ -132,9 +150,17 @@ def with_fillers(decoded: DataFrame, spec: FeatureSpec, known: dict[str, Sequenc
 
 
 def score_events(
-    records: DataFrame, spec: FeatureSpec, features: PipelineModel, classifier
+    records: DataFrame,
+    spec: FeatureSpec,
+    features: PipelineModel,
+    classifier,
+    null_failed_time: bool = True,
 ) -> DataFrame:
-    """One row per record: topic, partition, offset, key, inferred, matched, time, error."""
+    """One row per record: topic, partition, offset, key, inferred, matched, time, error.
+
+    With ``null_failed_time=False`` a failing record keeps its parsed event time (outputs are
+    still null), which is what windowed summaries group on.
+    """
     known = fx.fitted_values(features, spec)
     decoded = classify_errors(decode_events(records, spec), spec, known)
     prepared = with_fillers(decoded, spec, known)
@@ -148,7 +174,7 @@ def score_events(
         "key",
         F.when(~failing, F.col(PREDICTION)).alias("inferred"),
         F.when(~failing, (predicted == F.col(spec.label)).cast("double")).alias("matched"),
-        F.when(~failing, F.col("time")).alias("time"),
+        (F.when(~failing, F.col("time")) if null_failed_time else F.col("time")).alias("time"),
         "error",
     )
 

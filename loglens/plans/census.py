@@ -19,13 +19,13 @@ from loglens.session import run_dir
 from loglens.sources import models as model_io
 from loglens.sources.splits import read_split as read_split_rows
 from loglens.sources.splits import write_splits, write_table
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_spread
 
 SPEC = fx.CENSUS
 
 
 def census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "census")
+    return read_spread(spark, data_dir, "census")
 
 
 def validate_census_rows(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -26,3 +26,22 @@ def read_census_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before heavy per-row work.
+
+    A table stored as few large row groups scans as few tasks, and per-row parsing then runs
+    on a handful of cores. When the scan yields fewer partitions than the cluster can run at
+    once, rows are redistributed round-robin; a large table, which already scans as many
+    partitions, is left alone (no extra shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name``, spread over the cluster when it scans as too few partitions."""
+    return spread(read_table(spark, data_dir, name))

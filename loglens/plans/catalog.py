@@ -53,3 +53,43 @@ def register_topic_names(spark: SparkSession, data_dir: str, registry_path: str
     resolved = resolved.checkpoint(eager=True)
     reg.new_registry_rows(resolved).write.mode("append").parquet(path)
     return resolved
+
+
+# Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
+# registered as views under their names. Used by the tests to check the Spark plans.
+
+LIST_TOPIC_MESSAGES_SQL = "SELECT doc_id, topic, key, message FROM archive"
+
+LIST_TOPICS_SQL = "SELECT topic_id, name FROM topics"
+
+MESSAGES_BY_TOPIC_SQL = """
+SELECT row_number() OVER (ORDER BY topic ASC NULLS LAST, doc_id) AS position, doc_id, topic, key, message
+FROM archive
+"""
+
+TOPIC_MESSAGE_COUNTS_SQL = """
+SELECT a.topic, t.name, a.messages, a.distinct_keys
+FROM (SELECT topic, count(*) AS messages, count(DISTINCT key) AS distinct_keys FROM archive GROUP BY topic) a
+LEFT JOIN topics t ON t.topic_id = a.topic
+"""
+
+_NAME_WS = (
+    "[ \\t\\n\\x0B\\f\\r\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]"
+)
+
+REGISTER_TOPIC_NAMES_SQL = f"""
+WITH cleaned AS (
+  SELECT regexp_replace(
+    replace(replace(replace(replace(replace(replace(replace(replace(name,
+      '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;'),
+      '/', '&#x2F;'), '\\', '&#x5C;'), '`', '&#96;'),
+    '^{_NAME_WS}+|{_NAME_WS}+$', '', 'g') AS name
+  FROM topic_requests
+),
+asked AS (SELECT name, count(*) AS requests FROM cleaned WHERE name <> '' GROUP BY name),
+known AS (SELECT name, min(topic_id) AS topic_id FROM topics GROUP BY name)
+SELECT a.name, coalesce(k.topic_id, substr(sha256(a.name), 1, 24)) AS topic_id,
+       k.topic_id IS NOT NULL AS existed, a.requests
+FROM asked a LEFT JOIN known k ON a.name = k.name
+"""

@@ -172,3 +172,160 @@ def reload_feature_model(spark: SparkSession, data_dir: str, model_path: str | N
         ).alias("same_as_fitted"),
     )
     return fx.as_arrays(out, fx.NORMALIZED)
+
+
+# Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
+# registered as views under their names. Used by the tests to check the Spark plans.
+
+_PERSONS_CTE = """persons AS (SELECT DISTINCT ON (person_id) * FROM census),
+valid AS (
+  SELECT * FROM persons
+  WHERE age IS NOT NULL AND workclass IS NOT NULL AND education IS NOT NULL
+    AND education_num IS NOT NULL AND marital_status IS NOT NULL AND occupation IS NOT NULL
+    AND relationship IS NOT NULL AND race IS NOT NULL AND sex IS NOT NULL
+    AND capital_gain IS NOT NULL AND capital_loss IS NOT NULL AND hours_per_week IS NOT NULL
+    AND label IS NOT NULL
+)"""
+
+_CATEGORY_INDEX_CTE = """stacked AS (
+  UNPIVOT (SELECT workclass, education, marital_status, occupation, relationship, race, sex FROM valid)
+  ON workclass, education, marital_status, occupation, relationship, race, sex
+  INTO NAME "column" VALUE value
+),
+idx AS (
+  SELECT "column", value, count(*) AS persons,
+         (row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) - 1)::DOUBLE AS value_index
+  FROM stacked GROUP BY "column", value
+)"""
+
+VALIDATE_CENSUS_ROWS_SQL = """
+SELECT person_id, len(null_columns) = 0 AS valid, null_columns, copies
+FROM (
+  SELECT person_id, count(*) AS copies,
+    first(list_filter([
+      CASE WHEN age IS NULL THEN 'age' END,
+      CASE WHEN workclass IS NULL THEN 'workclass' END,
+      CASE WHEN education IS NULL THEN 'education' END,
+      CASE WHEN education_num IS NULL THEN 'education_num' END,
+      CASE WHEN marital_status IS NULL THEN 'marital_status' END,
+      CASE WHEN occupation IS NULL THEN 'occupation' END,
+      CASE WHEN relationship IS NULL THEN 'relationship' END,
+      CASE WHEN race IS NULL THEN 'race' END,
+      CASE WHEN sex IS NULL THEN 'sex' END,
+      CASE WHEN capital_gain IS NULL THEN 'capital_gain' END,
+      CASE WHEN capital_loss IS NULL THEN 'capital_loss' END,
+      CASE WHEN hours_per_week IS NULL THEN 'hours_per_week' END,
+      CASE WHEN label IS NULL THEN 'label' END
+    ], lambda x: x IS NOT NULL)) AS null_columns
+  FROM census GROUP BY person_id
+)
+"""
+
+INDEX_LABELS_SQL = f"""
+WITH {_PERSONS_CTE}
+SELECT label, count(*) AS persons,
+       (row_number() OVER (ORDER BY count(*) DESC, label) - 1)::DOUBLE AS label_index
+FROM valid GROUP BY label
+"""
+
+INDEX_CATEGORIES_SQL = f"""
+WITH {_PERSONS_CTE},
+{_CATEGORY_INDEX_CTE}
+SELECT "column", value, persons, value_index FROM idx
+"""
+
+_LAYOUT_CTE = """sizes AS (
+  SELECT "column", count(*) - 1 AS width,
+    CASE "column" WHEN 'workclass' THEN 0 WHEN 'education' THEN 1 WHEN 'marital_status' THEN 2
+      WHEN 'occupation' THEN 3 WHEN 'relationship' THEN 4 WHEN 'race' THEN 5 ELSE 6 END AS pos
+  FROM idx GROUP BY "column"
+),
+offsets AS (
+  SELECT "column", width, pos,
+    5 + coalesce(sum(width) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM sizes
+)"""
+
+ONE_HOT_LAYOUT_SQL = f"""
+WITH {_PERSONS_CTE},
+{_CATEGORY_INDEX_CTE},
+{_LAYOUT_CTE}
+SELECT slot::INTEGER AS slot, source, value FROM (
+  SELECT i AS slot, c AS source, NULL::VARCHAR AS value
+  FROM (VALUES (0, 'age'), (1, 'education_num'), (2, 'capital_gain'), (3, 'capital_loss'),
+               (4, 'hours_per_week')) t(i, c)
+  UNION ALL
+  SELECT off + value_index AS slot, i."column" AS source, i.value
+  FROM idx i JOIN offsets o ON i."column" = o."column"
+  WHERE i.value_index < o.width
+)
+"""
+
+
+_CATEGORICALS = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "sex")
+
+_ASSEMBLED_CTE = (
+    """labels AS (
+  SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label) - 1)::DOUBLE AS label_index
+  FROM valid GROUP BY label
+),
+positions AS (
+  SELECT v.person_id, l.label_index, v.age, v.education_num, v.capital_gain, v.capital_loss,
+         v.hours_per_week,
+"""
+    + ",\n".join(f"         i{n}.value_index AS i{n}, o{n}.width AS w{n}" for n in range(len(_CATEGORICALS)))
+    + """
+  FROM valid v JOIN labels l ON v.label = l.label
+"""
+    + "".join(
+        f"  JOIN idx i{n} ON i{n}.\"column\" = '{c}' AND i{n}.value = v.{c}\n"
+        f"  JOIN offsets o{n} ON o{n}.\"column\" = '{c}'\n"
+        for n, c in enumerate(_CATEGORICALS)
+    )
+    + """),
+assembled AS (
+  SELECT person_id, label_index,
+    [age::DOUBLE, education_num, capital_gain, capital_loss, hours_per_week]
+"""
+    + "".join(
+        f"    || list_transform(range(w{n}), lambda j: CASE WHEN j = i{n} THEN 1.0 ELSE 0.0 END)\n"
+        for n in range(len(_CATEGORICALS))
+    )
+    + """    AS features
+  FROM positions
+)"""
+)
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {_PERSONS_CTE},
+{_CATEGORY_INDEX_CTE},
+{_LAYOUT_CTE},
+{_ASSEMBLED_CTE}
+SELECT person_id, label_index, features FROM assembled
+"""
+
+INDEX_FEATURE_SLOTS_SQL = f"""
+WITH {_PERSONS_CTE},
+{_CATEGORY_INDEX_CTE},
+{_LAYOUT_CTE},
+{_ASSEMBLED_CTE},
+slot_values AS (
+  SELECT DISTINCT (s.i - 1)::INTEGER AS slot, s.x AS value
+  FROM assembled, LATERAL (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS i) s
+),
+small AS (SELECT slot FROM slot_values GROUP BY slot HAVING count(*) <= 4)
+SELECT slot, value,
+       (row_number() OVER (PARTITION BY slot ORDER BY value <> 0, value) - 1)::DOUBLE AS slot_index
+FROM slot_values WHERE slot IN (SELECT slot FROM small)
+"""
+
+SPLIT_CENSUS_SQL = f"""
+WITH {_PERSONS_CTE},
+fractions AS (
+  SELECT person_id,
+         ('0x' || substr(md5('42:' || person_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+  FROM valid
+)
+SELECT person_id, (CASE WHEN u < 0.64 THEN 1 WHEN u < 0.8 THEN 2 ELSE 3 END)::INTEGER AS split
+FROM fractions
+"""

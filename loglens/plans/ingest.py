@@ -26,7 +26,9 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "submissions")
 
 
-POST_ID = T.StructType([T.StructField("sub_id", T.LongType())])
+# Extra columns the file log and the archive keep next to each record: the post it came from
+# and the ingest batch that wrote it (which makes a replayed batch find its own output).
+TAGS = T.StructType([T.StructField("sub_id", T.LongType()), T.StructField("ingest_batch", T.LongType())])
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.StringType()),
@@ -34,6 +36,8 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("sub_id", T.LongType()),
+        T.StructField("ingest_batch", T.LongType()),
         T.StructField("topic", T.StringType()),
     ]
 )
@@ -49,7 +53,7 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def read_written_log(spark: SparkSession, path: str) -> DataFrame:
-    return topic_log.read_file_log(spark, path, POST_ID)
+    return topic_log.read_file_log(spark, path, TAGS)
 
 
 def sanitize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +107,6 @@ def number_for_log(accepted: DataFrame, ends: DataFrame | None) -> DataFrame:
     else:
         numbered = numbered.withColumn("_start", F.lit(None).cast("bigint"))
     return numbered.select(
-        "sub_id",
         F.col("log_key").cast("binary").alias("key"),
         F.col("log_value").cast("binary").alias("value"),
         "topic",
@@ -111,68 +114,86 @@ def number_for_log(accepted: DataFrame, ends: DataFrame | None) -> DataFrame:
         (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_n")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        "sub_id",
+        "ingest_batch",
     )
 
 
-def publish(ingested: DataFrame, log_path: str, current: DataFrame | None = None) -> DataFrame:
-    """Append accepted posts not yet in the log; returns the log records of all of them.
+def _tagged(df: DataFrame | None, batch_id: int) -> DataFrame | None:
+    return None if df is None else df.where(F.col("ingest_batch") == F.lit(batch_id))
+
+
+def publish(
+    ingested: DataFrame, log_path: str, batch_id: int = 0, current: DataFrame | None = None
+) -> DataFrame:
+    """Append this batch's accepted posts that are not in the log yet; return their records.
 
     ``current`` is the log the offsets continue from (the log at ``log_path`` by default).
     """
     spark = ingested.sparkSession
-    written = _existing(spark, log_path, topic_log.with_columns(topic_log.RECORD_SCHEMA, POST_ID))
-    accepted = ingested.where(F.col("status") == F.lit("accepted"))
-    if written is not None:
-        accepted = accepted.join(written.select("sub_id"), "sub_id", "left_anti")
+    written = _existing(spark, log_path, topic_log.with_columns(topic_log.RECORD_SCHEMA, TAGS))
+    accepted = ingested.where(F.col("status") == F.lit("accepted")).withColumn(
+        "ingest_batch", F.lit(batch_id).cast("bigint")
+    )
+    mine = _tagged(written, batch_id)
+    if mine is not None:
+        accepted = accepted.join(mine.select("sub_id"), "sub_id", "left_anti")
     base = current if current is not None else written
-    records = number_for_log(accepted, log_ends(base))
-    topic_log.append_records(records, log_path)
-    return read_written_log(spark, log_path).join(ingested.select("sub_id"), "sub_id", "left_semi")
+    topic_log.append_records(number_for_log(accepted, log_ends(base)), log_path)
+    return _tagged(read_written_log(spark, log_path), batch_id)
 
 
-def archive_from_log(records: DataFrame, archive_path: str) -> None:
-    """Archive the bare payload of log records not archived yet, partitioned by topic."""
+def archive_from_log(records: DataFrame, archive_path: str, batch_id: int = 0) -> None:
+    """Archive the bare payload of this batch's log records not archived yet, by topic."""
     spark = records.sparkSession
-    payload = F.get_json_object(utf8_text(F.col("value")), "$.action")
     rows = records.select(
         F.concat(
             F.lpad(F.hex(F.unix_seconds(F.col("timestamp"))), 8, "0"),
             F.substring(F.sha2(F.concat_ws("|", "topic", "partition", "offset"), 256), 1, 16),
         ).alias("doc_id"),
-        "topic",
         utf8_text(F.col("key")).alias("key"),
-        payload.alias("message"),
+        F.get_json_object(utf8_text(F.col("value")), "$.action").alias("message"),
         "partition",
         "offset",
+        "sub_id",
+        "ingest_batch",
+        "topic",
     )
-    done = _existing(spark, archive_path, ARCHIVE_SCHEMA)
+    done = _tagged(_existing(spark, archive_path, ARCHIVE_SCHEMA), batch_id)
     if done is not None:
-        rows = rows.join(done.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        rows = rows.join(done.select("sub_id"), "sub_id", "left_anti")
     rows.write.mode("append").partitionBy("topic").parquet(archive_path)
 
 
-def record_rejects(ingested: DataFrame, rejects_path: str) -> None:
-    """Append rejected posts (with their errors) not recorded yet."""
+def record_rejects(ingested: DataFrame, rejects_path: str, batch_id: int = 0) -> None:
+    """Append this batch's rejected posts (with their errors) not recorded yet."""
     spark = ingested.sparkSession
     rejected = ingested.where(F.col("status") == F.lit("rejected")).select(
-        "sub_id", "topic", "log_key", "errors", "received_at"
+        "sub_id", "topic", "log_key", "errors", "received_at", F.lit(batch_id).cast("bigint").alias("ingest_batch")
     )
-    done = _existing(spark, rejects_path)
+    done = _tagged(_existing(spark, rejects_path), batch_id)
     if done is not None:
         rejected = rejected.join(done.select("sub_id"), "sub_id", "left_anti")
     rejected.write.mode("append").parquet(rejects_path)
 
 
-def ingest_to(posts_df: DataFrame, root: str) -> dict[str, str]:
-    """Run the whole ingest job into ``root``: log, archive (after the log), rejects."""
+def ingest_batch(posts_df: DataFrame, root: str, batch_id: int = 0, current_log: DataFrame | None = None) -> dict[str, str]:
+    """Ingest one batch of posts into ``root``: results, log, then archive, then rejects.
+
+    Every step appends only what the same batch id has not written yet, so running a batch
+    again after a failure completes it without duplicates.
+    """
     paths = {k: f"{root}/{k}" for k in ("ingested", "log", "archive", "rejects")}
     spark = posts_df.sparkSession
-    if _existing(spark, paths["ingested"]) is None:
-        ig.ingest(posts_df).write.mode("overwrite").parquet(paths["ingested"])
-    ingested = spark.read.parquet(paths["ingested"])
-    records = publish(ingested, paths["log"])
-    archive_from_log(records, paths["archive"])
-    record_rejects(ingested, paths["rejects"])
+    results = ig.ingest(posts_df).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
+    done = _tagged(_existing(spark, paths["ingested"]), batch_id)
+    if done is not None:
+        results = results.join(done.select("sub_id"), "sub_id", "left_anti")
+    results.write.mode("append").parquet(paths["ingested"])
+    ingested = _tagged(spark.read.parquet(paths["ingested"]), batch_id)
+    records = publish(ingested, paths["log"], batch_id, current_log)
+    archive_from_log(records, paths["archive"], batch_id)
+    record_rejects(ingested, paths["rejects"], batch_id)
     return paths
 
 
@@ -181,16 +202,15 @@ INGEST_COLUMNS = ("sub_id", "status", "errors", "topic", "log_key", "log_value",
 
 def ingest_submissions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate, clean, wrap, log, archive and reject every post; one result row per post."""
-    paths = ingest_to(posts(spark, data_dir), root or run_dir(spark, "ingest"))
+    paths = ingest_batch(posts(spark, data_dir), root or run_dir(spark, "ingest"))
     return spark.read.parquet(paths["ingested"]).select(*INGEST_COLUMNS)
 
 
-def publish_envelopes(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+def publish_envelopes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append accepted envelopes after the current end of the given log; the new records."""
     current = read_table(spark, data_dir, "topic_log")
-    target = log_path or f"{run_dir(spark, 'publish')}/log"
-    ingested = ig.ingest(posts(spark, data_dir))
-    records = publish(ingested, target, current=current)
+    paths = ingest_batch(posts(spark, data_dir), root or run_dir(spark, "publish"), current_log=current)
+    records = read_written_log(spark, paths["log"])
     return records.select(
         "sub_id",
         "topic",
@@ -200,3 +220,94 @@ def publish_envelopes(spark: SparkSession, data_dir: str, log_path: str | None =
         utf8_text(F.col("value")).alias("value"),
         "timestamp",
     )
+
+
+def encode_census_messages(
+    spark: SparkSession, data_dir: str, topic: str = "census-feed", key: str = "census"
+) -> DataFrame:
+    """Every labelled row as a keyed JSON message for ``topic``, ready to post for ingest.
+
+    Members are the row's columns from ``age`` to ``label`` under their event names
+    (hyphenated), strings as stored and nulls written as JSON null; the row id is left out.
+    """
+    from loglens.plans.census import SPEC
+
+    table = read_table(spark, data_dir, "census")
+    members = table.columns[table.columns.index("age") : table.columns.index("label") + 1]
+    payload = F.to_json(
+        F.struct(*[F.col(c).alias(SPEC.event_name(c)) for c in members]),
+        {"ignoreNullFields": "false"},
+    )
+    return table.select(SPEC.id_col, F.lit(topic).alias("topic"), F.lit(key).alias("key"), payload.alias("message"))
+
+
+# Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
+# registered as views under their names. Used by the tests to check the Spark plans.
+
+_WS = (
+    "[ \\t\\n\\x0B\\f\\r\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]"
+)
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _escape_sql(x: str) -> str:
+    out = x
+    for raw, entity in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"),
+                        ("''", "&#x27;"), ("/", "&#x2F;"), ("\\", "&#x5C;"), ("`", "&#96;")]:
+        out = f"replace({out}, '{raw}', '{entity}')"
+    return out
+
+
+_CLEANED_CTE = f"""cleaned AS (
+  SELECT sub_id, received_at,
+         {_trim_sql(_escape_sql('topic'))} AS topic,
+         {_trim_sql(_escape_sql('key'))} AS key,
+         {_trim_sql('message')} AS message
+  FROM submissions
+)"""
+
+SANITIZE_SUBMISSIONS_SQL = f"""
+WITH {_CLEANED_CTE}
+SELECT sub_id, topic, key, message FROM cleaned
+"""
+
+_FIELD_ERRORS = """list_filter([
+      CASE WHEN topic IS NULL OR topic = '' THEN 'Topic required' END,
+      CASE WHEN key IS NULL OR key = '' THEN 'Message key required' END,
+      CASE WHEN message IS NULL OR message = '' THEN 'Message name required' END
+    ], lambda x: x IS NOT NULL)"""
+
+VALIDATE_SUBMISSIONS_SQL = f"""
+WITH {_CLEANED_CTE}
+SELECT sub_id, len({_FIELD_ERRORS}) = 0 AS valid, {_FIELD_ERRORS} AS errors FROM cleaned
+"""
+
+SUBMISSION_REJECT_SUMMARY_SQL = f"""
+WITH {_CLEANED_CTE},
+checked AS (
+  SELECT topic, {_FIELD_ERRORS}
+    || CASE WHEN message <> '' AND NOT coalesce(json_valid(message), false)
+            THEN ['Invalid JSON'] ELSE []::VARCHAR[] END AS errors
+  FROM cleaned
+)
+SELECT topic, reason, count(*) AS posts
+FROM (SELECT topic, unnest(errors) AS reason FROM checked WHERE len(errors) > 0)
+GROUP BY topic, reason
+"""
+
+DUPLICATE_SUBMISSIONS_SQL = f"""
+WITH {_CLEANED_CTE}
+SELECT topic, key, message, count(*) AS posts,
+       first(sub_id ORDER BY received_at, sub_id) AS first_sub_id,
+       last(sub_id ORDER BY received_at, sub_id) AS last_sub_id,
+       min(received_at) AS first_at,
+       max(received_at) AS last_at
+FROM cleaned
+WHERE topic <> '' AND key <> '' AND message <> ''
+GROUP BY topic, key, message
+HAVING count(*) >= 2
+"""

@@ -125,3 +125,79 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("timestamp").alias("appended"),
         F.floor(micros / F.lit(1000)).cast("bigint").alias("lag_ms"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
+# registered as views under their names. Used by the tests to check the Spark plans.
+
+PROJECT_LOG_RECORDS_SQL = """
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM topic_log
+"""
+
+SCAN_TOPIC_PARTITIONS_SQL = """
+WITH busiest AS (SELECT topic FROM topic_log GROUP BY topic ORDER BY count(*) DESC, topic LIMIT 2)
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM topic_log WHERE "partition" = 0 AND topic IN (SELECT topic FROM busiest)
+"""
+
+LOG_END_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") + 1 AS next_offset,
+       min("timestamp") AS first_appended, max("timestamp") AS last_appended
+FROM topic_log GROUP BY topic, "partition"
+"""
+
+READ_LOG_FROM_OFFSETS_SQL = """
+WITH busiest AS (SELECT topic FROM topic_log GROUP BY topic ORDER BY count(*) DESC, topic LIMIT 1)
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+FROM topic_log WHERE topic IN (SELECT topic FROM busiest)
+"""
+
+DISTINCT_LOG_EVENTS_SQL = """
+SELECT decode(key) AS key, decode(value) AS value,
+       first(topic ORDER BY "timestamp", topic, "partition", "offset") AS topic,
+       first("partition" ORDER BY "timestamp", topic, "partition", "offset") AS "partition",
+       first("offset" ORDER BY "timestamp", topic, "partition", "offset") AS "offset",
+       min("timestamp") AS first_appended,
+       count(*) AS copies
+FROM topic_log GROUP BY key, value
+"""
+
+_TIME_TEXT_CTE = """texts AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+  FROM topic_log
+),
+times AS (
+  SELECT *, CASE WHEN json_type(v) = 'OBJECT' AND json_type(v, '$.time') = 'VARCHAR'
+                 THEN json_extract_string(v, '$.time') END AS time_text
+  FROM texts
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(time_text, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z')
+                 THEN timezone('UTC', try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ')) END AS event_time
+  FROM times
+)"""
+
+EXTRACT_EVENT_TIME_SQL = """
+WITH texts AS (
+  SELECT topic, "partition", "offset", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+  FROM topic_log
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN json_type(v) = 'OBJECT' THEN json_extract_string(v, '$.time') END AS time
+FROM texts
+"""
+
+PARSE_EVENT_TIME_SQL = f"""
+WITH {_TIME_TEXT_CTE}
+SELECT topic, "partition", "offset", time_text, event_time FROM parsed
+"""
+
+EVENT_LATENESS_SQL = f"""
+WITH {_TIME_TEXT_CTE}
+SELECT topic, "partition", "offset", event_time, "timestamp" AS appended,
+       floor((epoch_us("timestamp") - epoch_us(event_time)) / 1000)::BIGINT AS lag_ms
+FROM parsed WHERE event_time IS NOT NULL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions.envelopes import with_parsed
 from loglens.functions.text import utf8_text
 from loglens.operators.ordering import number_rows
+from loglens.operators.rows import rows_where
 
 ARCHIVE_COLUMNS = ("doc_id", "topic", "key", "message")
 
@@ -56,15 +57,15 @@ def log_payloads(records: DataFrame) -> DataFrame:
     parsed = with_parsed(texts, "_value")
     action = F.try_variant_get(F.col("_json"), "$.action", "variant")
     has_action = F.col("_is_object") & F.try_variant_get(F.col("_json"), "$.action", "variant").isNotNull()
-    return parsed.where(has_action).select("topic", "key", F.to_json(action).alias("payload"))
+    payloads = parsed.select("topic", "key", F.to_json(action).alias("payload"), has_action.alias("_ok"))
+    return rows_where(payloads, F.col("_ok")).drop("_ok")
 
 
 def archive_payloads(archive: DataFrame) -> DataFrame:
     """(topic, key, payload) of archive rows whose message parses as JSON, canonicalised."""
     parsed = with_parsed(archive.select("topic", "key", "message"), "message")
-    return parsed.where(F.col("_json").isNotNull()).select(
-        "topic", "key", F.to_json(F.col("_json")).alias("payload")
-    )
+    payloads = parsed.select("topic", "key", F.to_json(F.col("_json")).alias("payload"))
+    return rows_where(payloads, F.col("payload").isNotNull())
 
 
 def reconcile(records: DataFrame, archive: DataFrame) -> DataFrame:

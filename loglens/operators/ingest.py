@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions.envelopes import envelope, utc_millis_text, with_parsed
 from loglens.functions.text import blank, clean_label, trim_space
 from loglens.functions.validation import required_errors
+from loglens.operators.rows import rows_where
 
 TOPIC_REQUIRED = "Topic required"
 KEY_REQUIRED = "Message key required"
@@ -93,8 +94,13 @@ def ingest(posts: DataFrame) -> DataFrame:
 
 
 def reject_summary(ingested: DataFrame) -> DataFrame:
-    """Rejected posts per cleaned topic and reason (a post counts once per reason)."""
-    rejected = ingested.where(F.col("status") == F.lit("rejected"))
+    """Rejected posts per cleaned topic and reason (a post counts once per reason).
+
+    Rejected posts are selected with :func:`rows_where`: exploding the bare error column would
+    let the optimizer infer a non-empty filter and push it, with the whole cleaning and parsing
+    inlined, into the scan.
+    """
+    rejected = rows_where(ingested.select("topic", "errors"), F.size("errors") > 0)
     reasons = rejected.select("topic", F.explode("errors").alias("reason"))
     return reasons.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("posts"))
 
@@ -105,14 +111,13 @@ def duplicate_posts(posts: DataFrame) -> DataFrame:
     One grouped aggregate; min/max of (received_at, sub_id) structs combine map-side, so a
     payload repeated millions of times is still reduced before the shuffle.
     """
-    cleaned = sanitize(posts).where(
-        ~blank(F.col("topic")) & ~blank(F.col("key")) & ~blank(F.col("message"))
-    )
-    stamp = F.struct(F.col("received_at"), F.col("sub_id"))
+    cleaned = sanitize(posts)
+    complete = ~blank(F.col("topic")) & ~blank(F.col("key")) & ~blank(F.col("message"))
+    counted = F.when(complete, F.struct(F.col("received_at"), F.col("sub_id")))
     grouped = cleaned.groupBy("topic", "key", "message").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.min(stamp).alias("_first"),
-        F.max(stamp).alias("_last"),
+        F.count(counted).alias("posts"),
+        F.min(counted).alias("_first"),
+        F.max(counted).alias("_last"),
     )
     return grouped.where(F.col("posts") >= 2).select(
         "topic",

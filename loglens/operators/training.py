@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,15 +79,16 @@ def cross_validate(
     folds: int = 3,
     id_col: str = "person_id",
     seed: int = 42,
-    parallelism: int = 1,
+    parallelism: int | None = None,
 ) -> CrossValidatorModel:
     """k-fold cross-validation by weighted F1, then a refit of the best point on all rows.
 
-    Folds come from a hash of the row id, so they do not change with partitioning.
+    Folds come from a hash of the row id, so they do not change with partitioning. Fold fits
+    run concurrently (``parallelism``, default one per fold): each tree level is a small
+    distributed job, and running the folds side by side keeps the cluster busy.
     """
     require_binary(train)
     estimator = gbt(points[0], seed=seed)
-    builder = ParamGridBuilder()
     maps = []
     for p in points:
         maps.append(
@@ -99,7 +100,6 @@ def cross_validate(
                 estimator.minInfoGain: p.min_info_gain,
             }
         )
-    del builder
     with_folds = train.withColumn("fold", fold_number(F.col(id_col), folds, seed))
     cv = CrossValidator(
         estimator=estimator,
@@ -108,7 +108,7 @@ def cross_validate(
         numFolds=folds,
         foldCol="fold",
         seed=seed,
-        parallelism=parallelism,
+        parallelism=parallelism or folds,
     )
     return cv.fit(with_folds)
 

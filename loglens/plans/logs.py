@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loglens.functions.envelopes import with_parsed
 from loglens.functions.eventtime import parse_event_time, top_level_field
 from loglens.functions.text import utf8_text
+from loglens.operators.rows import rows_where
 from loglens.sources import topic_log
 from loglens.sources.tables import read_spread, read_table
 
@@ -113,9 +114,8 @@ def parse_event_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds from each event's client time to its append, for records with a valid time."""
     texts = _time_texts(records_for_parsing(spark, data_dir))
-    timed = texts.withColumn("event_time", parse_event_time(F.col("time_text"))).where(
-        F.col("event_time").isNotNull()
-    )
+    parsed = texts.withColumn("event_time", parse_event_time(F.col("time_text")))
+    timed = rows_where(parsed, F.col("event_time").isNotNull())
     micros = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))
     return timed.select(
         "topic",

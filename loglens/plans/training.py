@@ -21,7 +21,7 @@ from loglens.operators.training import (
     fit_gbt,
     grid_points,
 )
-from loglens.plans.census import SPEC, census, featurize_and_split_to
+from loglens.plans.census import SPEC, census
 from loglens.plans.modelstore import QUICK_ITERATIONS, trained_models
 from loglens.session import run_dir
 from loglens.sources import models as model_io
@@ -80,13 +80,17 @@ def cross_validate_grid(
     """Mean cross-validated weighted F1 of every grid point; the best one is marked."""
     grid = grid or {"max_iter": [QUICK_ITERATIONS]}
     points = grid_points(grid)
-    models = trained_models(spark, data_dir, _params(None))
-    train = models.split(spark, 1).persist()
-    try:
-        cv_model = cross_validate(train, points, folds=folds, id_col=SPEC.id_col, seed=seed)
-    finally:
-        train.unpersist()
-    scores = list(cv_model.avgMetrics)
+    models = trained_models(spark, data_dir, _params(None), folds, seed)
+    if points == [models.params]:
+        # The stored model was tuned on exactly this grid and these folds.
+        scores = list(models.classifier.avgMetrics)
+    else:
+        train = models.split(spark, 1).persist()
+        try:
+            cv_model = cross_validate(train, points, folds=folds, id_col=SPEC.id_col, seed=seed)
+        finally:
+            train.unpersist()
+        scores = list(cv_model.avgMetrics)
     best = best_index(scores)
     rows = [
         (p.max_iter, p.max_depth, p.max_bins, float(p.step_size), float(p.min_info_gain), float(s), i == best)

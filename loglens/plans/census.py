@@ -136,10 +136,18 @@ def featurize_and_split(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def read_split(spark: SparkSession, data_dir: str, split: int = 1, out_root: str | None = None) -> DataFrame:
-    """Write the splits, then read one of them back unchanged."""
-    root = out_root or run_dir(spark, "featurize_and_split")
-    paths = featurize_and_split_to(census(spark, data_dir), root)
-    rows = read_split_rows(spark, paths["splits"], split)
+    """Read one written split back unchanged.
+
+    The splits are those written for this table by the featurise-and-split job (written once
+    and kept), or, with ``out_root``, a fresh run of that job into ``out_root``.
+    """
+    if out_root:
+        splits = featurize_and_split_to(census(spark, data_dir), out_root)["splits"]
+    else:
+        from loglens.plans.modelstore import featurized_splits
+
+        splits = f"{featurized_splits(spark, data_dir)}/splits"
+    rows = read_split_rows(spark, splits, split)
     return fx.as_arrays(
         rows.select(SPEC.id_col, "split", fx.LABEL_INDEX, fx.INDEXED, fx.NORMALIZED),
         fx.INDEXED,

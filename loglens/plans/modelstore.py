@@ -35,6 +35,7 @@ class TrainedModels:
     classifier: CrossValidatorModel
     params: GBTParams
     folds: int
+    classifier_root: str = ""
 
     @property
     def best(self):
@@ -52,23 +53,59 @@ def _fingerprint(data_dir: str, params: GBTParams, folds: int, seed: int) -> str
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def _finished_root(spark: SparkSession, base: str) -> str | None:
+    """The run folder recorded as finished below ``base``, if any."""
+    try:
+        return spark.read.parquet(f"{base}/finished").first()["root"]
+    except Exception:
+        return None
+
+
+def _mark_finished(spark: SparkSession, base: str, root: str) -> None:
+    spark.createDataFrame([(root,)], "root string").coalesce(1).write.mode("overwrite").parquet(
+        f"{base}/finished"
+    )
+
+
+def featurized_splits(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Folder of the featurised splits (and fitted chain) of a labelled table, written once.
+
+    Layout as in :func:`loglens.plans.census.featurize_and_split_to`.
+    """
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{seed}".encode()).hexdigest()[:16]
+    base = f"{shared_dir(spark)}/loglens/splits/{key}"
+    if base in _SPLITS:
+        return _SPLITS[base]
+    root = _finished_root(spark, base)
+    if root is None:
+        root = f"{base}/{uuid.uuid4().hex}"
+        featurize_and_split_to(census(spark, data_dir), root, seed=seed)
+        _mark_finished(spark, base, root)
+    _SPLITS[base] = root
+    return root
+
+
+_SPLITS: dict[str, str] = {}
+
+
 def train_run(
     spark: SparkSession,
-    census_rows: DataFrame,
+    splits_root: str,
     root: str,
     params: GBTParams,
     folds: int = 3,
     seed: int = 42,
 ) -> TrainedModels:
-    """Featurise, split, cross-validate on split 1, refit the best point and save everything."""
-    paths = featurize_and_split_to(census_rows, root, seed=seed)
-    train = read_split(spark, paths["splits"], 1).persist()
+    """Cross-validate on split 1 of the featurised splits, refit the best point, save it."""
+    train = read_split(spark, f"{splits_root}/splits", 1).persist()
     try:
         cv_model = cross_validate(train, [params], folds=folds, id_col=SPEC.id_col, seed=seed)
     finally:
         train.unpersist()
     model_io.save_model(cv_model, f"{root}/classifier")
-    return TrainedModels(root, model_io.load_features(paths["features"]), cv_model, params, folds)
+    return TrainedModels(
+        splits_root, model_io.load_features(f"{splits_root}/features"), cv_model, params, folds
+    )
 
 
 def trained_models(
@@ -78,26 +115,34 @@ def trained_models(
     folds: int = 3,
     seed: int = 42,
 ) -> TrainedModels:
-    """The models for the labelled table in ``data_dir``: loaded when trained before, else trained."""
+    """The models for the labelled table in ``data_dir``: loaded when trained before, else trained.
+
+    ``root`` of the result is the featurised-splits folder; the classifier is saved in its own
+    run folder (``classifier_root``).
+    """
     params = params or GBTParams(max_iter=QUICK_ITERATIONS)
     key = _fingerprint(data_dir, params, folds, seed)
     base = f"{shared_dir(spark)}/loglens/models/{key}"
     if base in _LOADED:
         return _LOADED[base]
-    try:
-        root = spark.read.parquet(f"{base}/finished").first()["root"]
-        found = TrainedModels(
-            root,
-            model_io.load_features(f"{root}/features"),
-            model_io.load_classifier(f"{root}/classifier"),
-            params,
-            folds,
-        )
-    except Exception:
+    splits_root = featurized_splits(spark, data_dir, seed)
+    root = _finished_root(spark, base)
+    found = None
+    if root is not None:
+        try:
+            found = TrainedModels(
+                splits_root,
+                model_io.load_features(f"{splits_root}/features"),
+                model_io.load_classifier(f"{root}/classifier"),
+                params,
+                folds,
+            )
+        except Exception:
+            found = None
+    if found is None:
         root = f"{base}/{uuid.uuid4().hex}"
-        found = train_run(spark, census(spark, data_dir), root, params, folds, seed)
-        spark.createDataFrame([(root,)], "root string").coalesce(1).write.mode("overwrite").parquet(
-            f"{base}/finished"
-        )
+        found = train_run(spark, splits_root, root, params, folds, seed)
+        _mark_finished(spark, base, root)
+    found.classifier_root = root
     _LOADED[base] = found
     return found

@@ -112,7 +112,7 @@ def score_split(spark: SparkSession, data_dir: str, split: int = 2, max_iter: in
 
 def _evaluate(spark: SparkSession, data_dir: str, split: int, max_iter: int | None) -> DataFrame:
     models = trained_models(spark, data_dir, _params(max_iter))
-    loaded = model_io.load_classifier(f"{models.root}/classifier")
+    loaded = model_io.load_classifier(f"{models.classifier_root}/classifier")
     scored = loaded.bestModel.transform(models.split(spark, split))
     return metrics.quality_report(scored)
 

@@ -152,3 +152,51 @@ def append_records(records: DataFrame, log_path: str) -> None:
     One writer per topic partition at a time is the caller's contract (as with a broker).
     """
     records.write.mode("append").partitionBy("topic", "partition").parquet(log_path)
+
+
+def write_kafka(records: DataFrame, servers: str) -> None:
+    """Append records (``topic``, ``key``, ``value``) to Kafka; the broker assigns offsets.
+
+    Requires the Kafka connector on the classpath.
+    """
+    (
+        records.select("topic", "key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .save()
+    )
+
+
+def subscribe(
+    spark: SparkSession,
+    folder: str,
+    topic: str,
+    start: str | Mapping[int, int] = "latest",
+    file_name: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to one topic of a file log as a stream, from a starting point.
+
+    ``earliest`` streams every record; ``latest`` only records appended after the call (the
+    end offset of every partition is read once, at subscription, and earlier offsets are
+    skipped); a mapping from partition to offset starts those partitions there and the others
+    at their earliest record. Returns projected records (key and value as text).
+    """
+    stream = read_log_stream(spark, folder, file_name, max_files_per_trigger)
+    stream = stream.where(F.col("topic") == F.lit(topic))
+    if start == "earliest":
+        return project_records(stream)
+    if start == "latest":
+        reader = spark.read.option("pathGlobFilter", file_name) if file_name else spark.read
+        current = reader.schema(RECORD_SCHEMA).parquet(folder).where(F.col("topic") == F.lit(topic))
+        ends = current.groupBy("partition").agg((F.max("offset") + F.lit(1)).alias("_from"))
+        # One row per partition of one topic: a small, bounded side of a stream-static join.
+        joined = stream.join(F.broadcast(ends), "partition", "left")
+        kept = joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
+        return project_records(kept)
+    if isinstance(start, Mapping):
+        cond = F.lit(True)
+        for partition, offset in start.items():
+            cond = cond & ~((F.col("partition") == F.lit(int(partition))) & (F.col("offset") < F.lit(int(offset))))
+        return project_records(stream.where(cond))
+    raise ValueError("start must be 'earliest', 'latest' or a partition-to-offset mapping")

@@ -8,6 +8,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from loglens.plans import catalog, ingest
 from tests.conftest import rows_of_sql
@@ -64,10 +65,12 @@ def expected_ingest(posts):
     return out
 
 
-def test_ingest_matches_plain_rules(spark, sf001, scratch):
-    posts = pq.read_table(os.path.join(sf001, "submissions.parquet")).to_pylist()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_plain_rules(spark, folder, scratch):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    posts = pq.read_table(os.path.join(data_dir, "submissions.parquet")).to_pylist()
     want = expected_ingest(posts)
-    got = ingest.ingest_submissions(spark, sf001, root=os.path.join(scratch, "ingest")).collect()
+    got = ingest.ingest_submissions(spark, data_dir, root=os.path.join(scratch, "ingest")).collect()
     assert len(got) == len(want)
     for r in got:
         status, errors, topic, key, value, payload = want[r["sub_id"]]

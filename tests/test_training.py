@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from loglens.plans import monitoring, training
 
@@ -44,7 +47,9 @@ def test_class_sample_rows_are_of_the_class(spark, sf001):
     assert len({r["person_id"] for r in rows}) == len(rows)
 
 
-def test_log_scoring_keeps_every_record(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_scoring_keeps_every_record(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     scored = monitoring.score_log_events(spark, sf001)
     rows = scored.collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/topic_log.parquet").count()

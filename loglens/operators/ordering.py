@@ -39,9 +39,15 @@ def number_rows(
     )
     earlier = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = tagged.join(parts, [*group_by, "_part"], "inner") if group_by else tagged.join(
-        parts, ["_part"], "inner"
+    # Null-safe on the group columns: a null group is a group of its own.
+    parts = parts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)], "_part", "_rows", "_first", "_before"
     )
+    cond = tagged["_part"] == parts["_part"]
+    for i, g in enumerate(group_by):
+        cond = cond & tagged[g].eqNullSafe(parts[f"_g{i}"])
+    numbered = tagged.join(parts, cond, "inner").drop(parts["_part"])
+    numbered = numbered.drop(*[f"_g{i}" for i in range(len(group_by))])
     return numbered.withColumn(
         out, (F.lit(start) + F.col("_before") + F.col("_tag") - F.col("_first")).cast("bigint")
     ).drop("_tag", "_part", "_rows", "_first", "_before")

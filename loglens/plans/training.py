@@ -25,7 +25,6 @@ from loglens.plans.census import SPEC, census
 from loglens.plans.modelstore import QUICK_ITERATIONS, trained_models
 from loglens.session import run_dir
 from loglens.sources import models as model_io
-from loglens.sources.splits import read_split
 
 
 def _params(max_iter: int | None) -> GBTParams:

@@ -123,12 +123,58 @@ def _tagged(df: DataFrame | None, batch_id: int) -> DataFrame | None:
     return None if df is None else df.where(F.col("ingest_batch") == F.lit(batch_id))
 
 
+ENDS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("next_offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def _ends_path(log_path: str) -> str:
+    """Folder beside the file log holding its end offsets after every ingest batch."""
+    return f"{log_path.rstrip('/')}_ends"
+
+
+def _merge_ends(parts: list[DataFrame]) -> DataFrame:
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
+def _ends_before(spark: SparkSession, log_path: str, batch_id: int, written: DataFrame | None) -> DataFrame | None:
+    """End offsets of the log before ``batch_id`` plus whatever that batch already appended.
+
+    Reads the newest end-offset snapshot of an earlier batch (a table of one row per topic
+    partition) and this batch's own records, instead of scanning the whole log. A log without
+    snapshots is scanned once.
+    """
+    snapshots = _existing(spark, _ends_path(log_path), ENDS_SCHEMA)
+    parts = []
+    if snapshots is not None:
+        earlier = snapshots.where(F.col("batch_id") < F.lit(batch_id))
+        latest = earlier.agg(F.max("batch_id")).first()[0]
+        if latest is not None:
+            parts.append(earlier.where(F.col("batch_id") == F.lit(latest)).drop("batch_id"))
+    if not parts and written is not None:
+        parts.append(log_ends(written.where(F.col("ingest_batch") != F.lit(batch_id))))
+    mine = _tagged(written, batch_id)
+    if mine is not None:
+        parts.append(log_ends(mine))
+    return _merge_ends(parts) if parts else None
+
+
 def publish(
     ingested: DataFrame, log_path: str, batch_id: int = 0, current: DataFrame | None = None
 ) -> DataFrame:
     """Append this batch's accepted posts that are not in the log yet; return their records.
 
-    ``current`` is the log the offsets continue from (the log at ``log_path`` by default).
+    Offsets continue from ``current`` (a log to continue, such as a Kafka topic's export) or
+    from the end offsets kept beside the file log. After the append the new end offsets are
+    saved as this batch's snapshot.
     """
     spark = ingested.sparkSession
     written = _existing(spark, log_path, topic_log.with_columns(topic_log.RECORD_SCHEMA, TAGS))
@@ -138,9 +184,17 @@ def publish(
     mine = _tagged(written, batch_id)
     if mine is not None:
         accepted = accepted.join(mine.select("sub_id"), "sub_id", "left_anti")
-    base = current if current is not None else written
-    topic_log.append_records(number_for_log(accepted, log_ends(base)), log_path)
-    return _tagged(read_written_log(spark, log_path), batch_id)
+    if current is not None:
+        ends = _merge_ends([log_ends(current)] + ([log_ends(mine)] if mine is not None else []))
+    else:
+        ends = _ends_before(spark, log_path, batch_id, written)
+    if ends is not None:
+        ends = ends.checkpoint(eager=True)
+    topic_log.append_records(number_for_log(accepted, ends), log_path)
+    records = _tagged(read_written_log(spark, log_path), batch_id)
+    after = _merge_ends(([ends] if ends is not None else []) + [log_ends(records)])
+    after.write.mode("overwrite").parquet(f"{_ends_path(log_path)}/batch_id={batch_id}")
+    return records
 
 
 def archive_from_log(records: DataFrame, archive_path: str, batch_id: int = 0) -> None:

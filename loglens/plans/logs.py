@@ -67,6 +67,8 @@ def distinct_log_events(
 ) -> DataFrame:
     """One row per distinct (key, value) with its copy count and its first record.
 
+    ``columns`` defines a copy (key and value by default); adding ``offset`` keeps every record.
+
     One grouped aggregate: ``min`` of a (timestamp, topic, partition, offset) struct picks the
     first record and combines map-side, so a payload re-sent very often is reduced early.
     """
@@ -74,7 +76,8 @@ def distinct_log_events(
     first = F.struct("timestamp", "topic", "partition", "offset")
     grouped = log.groupBy(*columns).agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("copies"))
     out = grouped.select(
-        *[utf8_text(F.col(c)).alias(c) if c in ("key", "value") else F.col(c) for c in columns],
+        utf8_text(F.col("key")).alias("key") if "key" in columns else F.lit(None).cast("string").alias("key"),
+        utf8_text(F.col("value")).alias("value") if "value" in columns else F.lit(None).cast("string").alias("value"),
         F.col("_first.topic").alias("topic"),
         F.col("_first.partition").alias("partition"),
         F.col("_first.offset").alias("offset"),

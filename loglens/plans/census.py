@@ -160,7 +160,7 @@ def reload_feature_model(spark: SparkSession, data_dir: str, model_path: str | N
     valid = fx.valid_rows(census(spark, data_dir), SPEC)
     fitted = fx.fit_features(valid, SPEC)
     path = model_path or f"{run_dir(spark, 'feature_model')}/features"
-    model_io.save_model(fitted, path)
+    model_io.save_model(fitted, path, overwrite=model_path is None)
     loaded = model_io.load_features(path)
     prepared = fx.prepare_input(valid, SPEC)
     # The loaded chain writes to suffixed columns so both run in one pass over the rows.

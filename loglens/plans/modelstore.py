@@ -102,7 +102,7 @@ def train_run(
         cv_model = cross_validate(train, [params], folds=folds, id_col=SPEC.id_col, seed=seed)
     finally:
         train.unpersist()
-    model_io.save_model(cv_model, f"{root}/classifier")
+    model_io.save_model(cv_model, f"{root}/classifier", overwrite=True)
     return TrainedModels(
         splits_root, model_io.load_features(f"{splits_root}/features"), cv_model, params, folds
     )

@@ -146,7 +146,7 @@ def reload_classifier(spark: SparkSession, data_dir: str, max_iter: int | None =
     """Save the tuned model, load it back, and predict the validation split with both."""
     models = trained_models(spark, data_dir, _params(max_iter))
     path = f"{run_dir(spark, 'classifier')}/classifier"
-    model_io.save_model(models.classifier, path)
+    model_io.save_model(models.classifier, path, overwrite=True)
     loaded = model_io.load_classifier(path).bestModel
     saved = models.best.copy()
     saved.setPredictionCol("saved_prediction").setRawPredictionCol("saved_raw").setProbabilityCol(

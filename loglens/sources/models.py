@@ -6,9 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
 
 
-def save_model(model, path: str) -> None:
-    """Save any fitted Spark ML model, replacing an earlier one at the path."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str, overwrite: bool = False) -> None:
+    """Save any fitted Spark ML model.
+
+    With ``overwrite`` an earlier model at the path is replaced; jobs use it only for folders
+    they created themselves in the same run. Without it, an existing path is an error.
+    """
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_features(path: str) -> PipelineModel:

@@ -16,6 +16,7 @@ def list_topic_messages(spark: SparkSession, data_dir: str, topic: str | None =
 
 
 def list_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered topic with its id and name, as stored."""
     return cat.list_topics(read_table(spark, data_dir, "topics"))
 
 
@@ -25,6 +26,7 @@ def messages_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived messages and distinct keys per topic, with the topic's registered name."""
     return cat.topic_message_counts(
         read_table(spark, data_dir, "archive"), read_table(spark, data_dir, "topics")
     )

@@ -63,10 +63,12 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid persons per (true class, baseline prediction) pair."""
     return metrics.confusion_matrix(baseline_scored_census(spark, data_dir))
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-weighted F1 of the baseline predictions over valid persons, and its error."""
     return metrics.weighted_f1(metrics.confusion_matrix(baseline_scored_census(spark, data_dir)))
 
 

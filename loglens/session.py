@@ -31,6 +31,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for sessions the library builds itself: streaming state (window summaries, seen
+# keys) lives in RocksDB rather than on the JVM heap, so it can outgrow executor memory.
+BUILD_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "loglens",
@@ -41,7 +50,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **BUILD_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

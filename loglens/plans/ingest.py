@@ -2,8 +2,10 @@
 
 The flow follows "log first": accepted envelopes are appended to the log, and the archive is
 written from the records the log accepted, so an archive write can never precede its log
-record. Every append is idempotent at record level (anti-joins on the post id and on the log
-position), so re-running a job after a failure neither loses nor duplicates records.
+record. Every output row carries its post id and the ingest batch that wrote it; a batch
+that runs again (after a failure, or a stream replaying it) anti-joins on the post ids of its
+own tagged output, so it neither loses nor duplicates records. Offsets continue from a small
+end-offset snapshot kept beside the log.
 """
 
 from __future__ import annotations

@@ -165,3 +165,35 @@ def _cross_validate_one_point(
     model.set(model.foldCol, "fold")
     model.set(model.seed, seed)
     return model
+
+
+def fold_scores(
+    train: DataFrame,
+    points: list[GBTParams],
+    folds: int = 3,
+    id_col: str = "person_id",
+    seed: int = 42,
+    parallelism: int = 8,
+) -> list[float]:
+    """Mean weighted F1 over ``folds`` folds for every grid point, without any refit.
+
+    Every (point, fold) fit is independent, so they are submitted together (up to
+    ``parallelism`` at once); each fit is itself a distributed job. Folds come from a hash
+    of the row id, as in :func:`cross_validate`.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from statistics import mean
+
+    require_binary(train)
+    with_folds = train.withColumn("fold", fold_number(F.col(id_col), folds, seed))
+    evaluator = weighted_f1_evaluator()
+
+    def score(task: tuple[int, int]) -> float:
+        point, k = task
+        model = gbt(points[point], seed=seed).fit(with_folds.where(F.col("fold") != F.lit(k)))
+        return evaluator.evaluate(model.transform(with_folds.where(F.col("fold") == F.lit(k))))
+
+    tasks = [(p, k) for p in range(len(points)) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        results = list(pool.map(score, tasks))
+    return [mean(results[p * folds : (p + 1) * folds]) for p in range(len(points))]

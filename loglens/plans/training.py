@@ -17,8 +17,8 @@ from loglens.operators.training import (
     PREDICTION,
     GBTParams,
     best_index,
-    cross_validate,
     fit_gbt,
+    fold_scores,
     grid_points,
 )
 from loglens.plans.census import SPEC, census
@@ -76,9 +76,12 @@ def cross_validate_grid(
     folds: int = 3,
     seed: int = 42,
 ) -> DataFrame:
-    """Mean cross-validated weighted F1 of every grid point; the best one is marked."""
-    grid = grid or {"max_iter": [QUICK_ITERATIONS]}
-    points = grid_points(grid)
+    """Mean cross-validated weighted F1 of every grid point; the best one is marked.
+
+    The default grid is the single full training configuration (120 trees). Grid points and
+    folds are fitted concurrently; nothing is refitted, since only the comparison is wanted.
+    """
+    points = grid_points(grid or {})
     models = trained_models(spark, data_dir, _params(None), folds, seed)
     if points == [models.params]:
         # The stored model was tuned on exactly this grid and these folds.
@@ -86,10 +89,9 @@ def cross_validate_grid(
     else:
         train = models.split(spark, 1).persist()
         try:
-            cv_model = cross_validate(train, points, folds=folds, id_col=SPEC.id_col, seed=seed)
+            scores = fold_scores(train, points, folds=folds, id_col=SPEC.id_col, seed=seed)
         finally:
             train.unpersist()
-        scores = list(cv_model.avgMetrics)
     best = best_index(scores)
     rows = [
         (p.max_iter, p.max_depth, p.max_bins, float(p.step_size), float(p.min_info_gain), float(s), i == best)

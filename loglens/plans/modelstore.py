@@ -23,9 +23,9 @@ from loglens.session import shared_dir
 from loglens.sources import models as model_io
 from loglens.sources.splits import read_split
 
-# Iterations used when a caller does not ask for the full 120-tree configuration; enough for
-# the quality floors at small scale and a fraction of the fitting time.
-QUICK_ITERATIONS = 20
+# Iterations of the stored model unless a caller asks for fewer: the full training
+# configuration. Callers may pass a lower count to trade quality for fitting time.
+TRAINING_ITERATIONS = GBTParams().max_iter
 
 
 @dataclass
@@ -120,7 +120,7 @@ def trained_models(
     ``root`` of the result is the featurised-splits folder; the classifier is saved in its own
     run folder (``classifier_root``).
     """
-    params = params or GBTParams(max_iter=QUICK_ITERATIONS)
+    params = params or GBTParams(max_iter=TRAINING_ITERATIONS)
     key = _fingerprint(data_dir, params, folds, seed)
     base = f"{shared_dir(spark)}/loglens/models/{key}"
     if base in _LOADED:

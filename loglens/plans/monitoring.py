@@ -142,9 +142,9 @@ def latest_windows(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame
 def score_log_events(spark: SparkSession, data_dir: str, max_iter: int | None = None) -> DataFrame:
     """Every log record scored by the trained models, or its decode error."""
     from loglens.operators.training import GBTParams
-    from loglens.plans.modelstore import QUICK_ITERATIONS
+    from loglens.plans.modelstore import TRAINING_ITERATIONS
 
-    models = trained_models(spark, data_dir, GBTParams(max_iter=max_iter or QUICK_ITERATIONS))
+    models = trained_models(spark, data_dir, GBTParams(max_iter=max_iter or TRAINING_ITERATIONS))
     return sc.score_events(read_spread(spark, data_dir, "topic_log"), SPEC, models.features, models.best)
 
 
@@ -170,9 +170,9 @@ def scored_window_summary(
     chain and classifier, then summarise per key and epoch-aligned window.
     """
     from loglens.operators.training import GBTParams
-    from loglens.plans.modelstore import QUICK_ITERATIONS
+    from loglens.plans.modelstore import TRAINING_ITERATIONS
 
-    models = trained_models(spark, data_dir, GBTParams(max_iter=max_iter or QUICK_ITERATIONS))
+    models = trained_models(spark, data_dir, GBTParams(max_iter=max_iter or TRAINING_ITERATIONS))
     scored = sc.score_events(
         read_spread(spark, data_dir, "topic_log"), SPEC, models.features, models.best, null_failed_time=False
     )

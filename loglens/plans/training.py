@@ -22,13 +22,13 @@ from loglens.operators.training import (
     grid_points,
 )
 from loglens.plans.census import SPEC, census
-from loglens.plans.modelstore import QUICK_ITERATIONS, trained_models
+from loglens.plans.modelstore import TRAINING_ITERATIONS, trained_models
 from loglens.session import run_dir
 from loglens.sources import models as model_io
 
 
 def _params(max_iter: int | None) -> GBTParams:
-    return GBTParams(max_iter=max_iter or QUICK_ITERATIONS)
+    return GBTParams(max_iter=max_iter or TRAINING_ITERATIONS)
 
 
 def train_classifier(
@@ -51,10 +51,16 @@ def train_classifier(
 
 
 def train_gbt(spark: SparkSession, data_dir: str, max_iter: int | None = None) -> DataFrame:
-    """One boosted-tree fit on split 1 (no tuning): size, depth and validation accuracy."""
-    models = trained_models(spark, data_dir, _params(max_iter))
-    train = models.split(spark, 1)
-    model = fit_gbt(train, _params(max_iter))
+    """One boosted-tree fit on split 1 (no tuning): size, depth and validation accuracy.
+
+    The stored model's refit is exactly this fit (same settings, seed and rows), so it is
+    reused; other settings are fitted here.
+    """
+    models = trained_models(spark, data_dir)
+    if _params(max_iter) == models.params:
+        model = models.best
+    else:
+        model = fit_gbt(models.split(spark, 1), _params(max_iter))
     scored = model.transform(models.split(spark, 2))
     accuracy = scored.agg(
         F.try_divide(

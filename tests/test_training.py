@@ -25,7 +25,7 @@ def test_tuned_classifier_quality(spark, sf001):
 
 def test_single_fit_size_and_accuracy(spark, sf001):
     row = training.train_gbt(spark, sf001).first()
-    assert row["trees"] == 20 and row["max_depth_seen"] <= 5
+    assert row["trees"] == 120 and row["max_depth_seen"] <= 5
     assert row["validation_accuracy"] >= 0.76
 
 

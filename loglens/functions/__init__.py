@@ -1,0 +1 @@
+"""Column expressions: text cleaning, JSON payloads and envelopes, event times, validation."""

@@ -1,0 +1 @@
+"""Running streaming queries: the runner, per-batch report listener and summary tables."""

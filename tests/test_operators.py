@@ -68,3 +68,31 @@ def test_new_ids_avoid_taken_ids(spark):
     assert rows["known"]["existed"] and rows["known"]["topic_id"] == "a" * 24
     assert not rows["fresh"]["existed"] and rows["fresh"]["topic_id"] not in {clash, "a" * 24}
     assert len(rows["fresh"]["topic_id"]) == 24
+
+
+def test_hot_person_copies_collapse(spark):
+    from loglens.operators.features import CENSUS, valid_rows, validate_rows
+
+    cols = ["person_id", "age", "workclass", "education", "education_num", "marital_status", "occupation",
+            "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "label"]
+    hot = (1, 30, " A", " B", 9.0, " M", " O", " R", " X", " F", 0.0, 0.0, 40.0, " low")
+    # Made-up rows: one person repeated for a third of the table, plus distinct others.
+    rows = [hot] * 300 + [(i, 30, " A", " B", 9.0, " M", " O", " R", " X", " F", 0.0, 0.0, 40.0, " high")
+                          for i in range(2, 602)]
+    schema = ("person_id long, age int, workclass string, education string, education_num double, "
+              "marital_status string, occupation string, relationship string, race string, sex string, "
+              "capital_gain double, capital_loss double, hours_per_week double, label string")
+    df = spark.createDataFrame(rows, schema).select(*cols).repartition(6)
+    checked = {r["person_id"]: r for r in validate_rows(df, CENSUS).collect()}
+    assert checked[1]["copies"] == 300 and checked[1]["valid"]
+    assert len(checked) == 601
+    assert valid_rows(df, CENSUS).count() == 601
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from loglens.sources.tables import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

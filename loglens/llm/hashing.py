@@ -47,6 +47,13 @@ class RangeHashes:
         np.cumsum(_LETTERS[data] * _power(BASE, len(data))[: len(data)], out=self.sums[1:])
         self.scale = _power(INVERSE, len(data))
 
+    def all_of(self, length: int) -> np.ndarray:
+        """Hashes of the ranges of one length at every position."""
+        ranges = (self.sums[length:] - self.sums[:-length]) * self.scale[: len(self.sums) - length]
+        ranges ^= ranges >> np.uint64(32)
+        ranges *= np.uint64(0xBF58476D1CE4E5B9)
+        return ranges
+
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.scale[start])
 

@@ -191,3 +191,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, labels).drop("text_id")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that the classifier does not reject, with their columns unchanged."""
+    forest = train(settle(with_statistics(docs)), labels, sample_rows)
+
+    def good(texts: pd.Series) -> pd.Series:
+        parts = [texts.iloc[i : i + 1000].tolist() for i in range(0, len(texts), 1000)]
+        return pd.Series(np.concatenate([forest.scores(statistics(p)) for p in parts]) >= 0.5)
+
+    return docs.where(F.pandas_udf(good, "boolean")("text"))

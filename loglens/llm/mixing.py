@@ -17,6 +17,7 @@ from loglens.operators.ordering import number_rows
 
 # Buckets of each of the two histogram levels (bits of the hash).
 BUCKET_BITS = 12
+SALTS = 64
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -93,6 +94,14 @@ def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFra
     return left.join(right, left["source"].eqNullSafe(right["_source"]), how).drop("_source")
 
 
+def _documents_by_source(docs: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Join documents with one row per source; a source with very many documents is dealt out by bucket."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    right = per_source.withColumnRenamed("source", "_source").select("*", salts)
+    same = docs["source"].eqNullSafe(right["_source"]) & (docs["bucket"] % SALTS == right["_salt"])
+    return docs.join(right, same).drop("_source", "_salt")
+
+
 def mix(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Decide how often the mix takes each document.
 
@@ -120,14 +129,14 @@ def mix(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         "source", F.col("bucket").alias("edge"), (F.col("rest") - F.col("before")).alias("left_over")
     )
     edge = settle(edge)
-    inside = _by_source(narrow, edge).where(F.col("bucket") == F.col("edge"))
+    inside = _documents_by_source(narrow, edge).where(F.col("bucket") == F.col("edge"))
     inside = inside.groupBy("source", "edge", "left_over", "fine").agg(F.sum("size").alias("words"))
     # The crossing fine bucket itself is taken when that ends nearer to the target.
     nearer = F.when(F.col("left_over") - F.col("before") > F.col("words") / 2, 1).otherwise(0)
     cuts = _crossing(inside, "fine", "left_over").select("source", "edge", (F.col("fine") + nearer).alias("cut"))
 
     plan = _by_source(goals, cuts, "left")
-    chosen = _by_source(narrow, plan)
+    chosen = _documents_by_source(narrow, plan)
     below = (F.col("bucket") < F.col("edge")) | (
         (F.col("bucket") == F.col("edge")) & (F.col("fine") < F.col("cut"))
     )

@@ -9,7 +9,7 @@ one context.
 2. The other contexts are dealt to shards by their keys. Each shard's suffix array, built by induced
    sorting, and its permuted common prefixes show the strings that start more than once.
 3. Keys with very many different contexts (the edges of a common passage) would not fit a shard. Their
-   strings are counted one by one by their hashes.
+   contexts go through the same steps with longer keys, the last of which are the whole strings.
 """
 
 from __future__ import annotations
@@ -84,26 +84,28 @@ def contexts(texts: list[bytes], length: int, key_length: int) -> tuple[np.ndarr
     return owner, first - begin, end - begin, key, digest, held > 1
 
 
-def _placed(docs: DataFrame, length: int) -> DataFrame:
-    """Contexts of all texts: key, digest, loops, text_id, start, end."""
+def _placed(docs: DataFrame, length: int, key_length: int) -> DataFrame:
+    """Contexts of all texts: key, digest, loops, text_id, copies, start, end."""
+
+    names = ["key", "digest", "loops", "text_id", "copies", "start", "end"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column("text")]
             for first, last in slices(texts, 1 << 16):
-                owner, start, end, key, digest, loops = contexts(texts[first:last], length, min(KEY, length))
+                owner, start, end, key, digest, loops = contexts(texts[first:last], length, key_length)
                 columns = [
                     pa.array(key.view(np.int64)),
                     pa.array(digest.view(np.int64)),
                     pa.array(loops),
-                    batch.column("text_id").take(pa.array(owner + first)),
+                    *(batch.column(name).take(pa.array(owner + first)) for name in ("text_id", "copies")),
                     pa.array(start.astype(np.int32)),
                     pa.array(end.astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "digest", "loops", "text_id", "start", "end"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "key long, digest long, loops boolean, text_id long, start int, end int"
-    return docs.select("text_id", "text").mapInArrow(build, schema)
+    schema = "key long, digest long, loops boolean, text_id long, copies long, start int, end int"
+    return docs.select("text_id", "text", "copies").mapInArrow(build, schema)
 
 
 def _pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,39 +147,36 @@ def _by_suffix_arrays(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_shards))).applyInPandas(sort, FOUND)
 
 
-def _by_counts(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated runs of the pieces of very common keys: every string of theirs is counted."""
+def _by_longer_keys(pieces: DataFrame, length: int, key_length: int) -> DataFrame:
+    """Repeated runs of the pieces of very common keys, which longer keys tell apart."""
+    texts = pieces.select(F.xxhash64("key", "digest").alias("text_id"), F.col("piece").alias("text"), "copies")
+    longer = length - (length - key_length) // 8
+    runs = repeated_runs(texts, length, longer).distinct()
+    runs = runs.groupBy("text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.iloc[first : first + 500]
-                owner, start, end, string, _, loops = contexts(rows["piece"].tolist(), length, length)
-                yield pd.DataFrame(
-                    {
-                        "key": rows["key"].to_numpy()[owner],
-                        "digest": rows["digest"].to_numpy()[owner],
-                        "string": string.view(np.int64),
-                        "times": rows["copies"].to_numpy()[owner] + loops,
-                        "from": start,
-                        "to": end,
-                    }
-                )
-
-    found = pieces.mapInPandas(strings, "key long, digest long, string long, times long, from int, to int")
-    often = found.groupBy("string").agg(F.sum("times").alias("all")).where(F.col("all") > 1)
-    found = found.join(often, "string").groupBy("key", "digest")
-    return found.agg(F.collect_list(F.struct("from", "to")).alias("runs"))
-
-
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(text_id, start, end) of byte runs made of strings that start more than once in the corpus."""
-    placed = _placed(docs, length)
-    often = placed.groupBy("key").agg(F.count("*").alias("n"), F.max("loops").alias("loop"))
+    def join(starts: pd.Series, ends: pd.Series) -> pd.Series:
+        both = [merged(np.asarray(a), np.asarray(b)) for a, b in zip(starts, ends)]
+        return pd.Series([[{"from": int(i), "to": int(j)} for i, j in zip(*r)] for r in both])
+
+    runs = runs.select("text_id", F.pandas_udf(join, "array<struct<from:int,to:int>>")("starts", "ends").alias("runs"))
+    owners = pieces.select("key", "digest", F.xxhash64("key", "digest").alias("text_id"))
+    return owners.join(runs, "text_id").select("key", "digest", "runs")
+
+
+def repeated_runs(texts: DataFrame, length: int = LENGTH, key_length: int = KEY) -> DataFrame:
+    """(text_id, start, end) of byte runs made of strings that start more than once in the texts.
+
+    ``texts`` has text_id, text and copies, the times that the text counts.
+    """
+    key_length = min(key_length, length)
+    placed = _placed(texts, length, key_length)
+    often = placed.groupBy("key").agg(F.sum("copies").alias("n"), F.max("loops").alias("loop"))
     often = settle(often.where("n > 1 or loop").select("key"))
     held = settle(placed.join(often, "key"))
+    if key_length == length:  # the key is the string itself
+        return held.select("text_id", "start", "end")
     classes = held.groupBy("key", "digest").agg(
-        F.count("*").alias("copies"),
+        F.sum("copies").alias("copies"),
         F.max("loops").alias("loops"),
         F.min(F.struct("text_id", "start", "end")).alias("place"),
     )
@@ -187,11 +186,15 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     keys = keys.where("least = 1 and (members > 1 or loop)")
     wanted = classes.join(keys, "key").select("key", "digest", "copies", "members", "place.*")
-    pieces = settle(_pieces(docs, wanted))
+    pieces = settle(_pieces(texts, wanted))
+    common = pieces.where(F.col("members") > MOST_CONTEXTS)
     found = _by_suffix_arrays(pieces.where(F.col("members") <= MOST_CONTEXTS), length)
-    found = settle(found.union(_by_counts(pieces.where(F.col("members") > MOST_CONTEXTS), length)))
-    single = held.join(found, ["key", "digest"]).select("text_id", "start", F.explode("runs").alias("run"))
-    single = single.select("text_id", (F.col("start") + F.col("run.from")).alias("start"), (F.col("start") + F.col("run.to")).alias("end"))
+    if not common.isEmpty():
+        found = found.union(_by_longer_keys(common, length, key_length))
+    single = held.join(settle(found), ["key", "digest"]).select("text_id", "start", F.explode("runs").alias("run"))
+    single = single.select(
+        "text_id", (F.col("start") + F.col("run.from")).alias("start"), (F.col("start") + F.col("run.to")).alias("end")
+    )
     copied = held.join(classes.where("copies > 1").select("key", "digest"), ["key", "digest"])
     return single.union(copied.select("text_id", "start", "end"))
 
@@ -205,7 +208,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows repeat each other's strings. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id"))
-    return cut_runs(docs, repeated_runs(docs, length))
+    return cut_runs(docs, repeated_runs(docs.withColumn("copies", F.lit(1).cast("long")), length))
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@
    whole band of the signature meet in a bucket; their signatures give the candidate links. A bucket
    is dealt out in parts of bounded size, in another way for every band, and its most connected
    member goes to every part, so that large groups stay linked without comparing all their pairs.
-3. Candidate links between classes not yet connected are confirmed on the full sets, round by round,
-   until none is left. Connected components come from large-star and small-star steps.
+3. Candidate links are confirmed on the full sets: first one for each class, to its most connected
+   partner, then all others between classes that are still apart. Connected components come from
+   large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -152,28 +153,27 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, n_words: int, percent: in
     ends = open_links.select(F.explode(F.array("a", "b")).alias("doc_id"))
     degree = settle(ends.groupBy("doc_id").agg(F.count("*").alias("degree")))
     texts = settle(docs.join(degree, "doc_id").select("doc_id", "text"))
-    # Each round tests one link of every class: the one to its most connected partner.
     left = degree.select(F.col("doc_id").alias("a"), F.col("degree").alias("da"))
     right = degree.select(F.col("doc_id").alias("b"), F.col("degree").alias("db"))
-    open_links = settle(open_links.join(left, "a").join(right, "b"))
-    similar, links, roots = _similar(n_words, percent), None, None
-    while not open_links.isEmpty():
-        rank_a, rank_b = (F.struct(F.col(f"d{end}").alias("degree"), (-F.col(end)).alias("id")) for end in "ab")
-        up = F.when(rank_a < rank_b, _step("a", rank_b, "b")).otherwise(_step("b", rank_a, "a"))
-        chosen = open_links.select(up.alias("up")).groupBy("up.from").agg(F.max_by("up.to", "up.rank").alias("to"))
-        chosen = settle(chosen.select(F.greatest("from", "to").alias("a"), F.least("from", "to").alias("b")))
-        one, two = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-        tested = chosen.join(one, "a").join(two, "b").where(similar("text_a", "text_b")).select("a", "b")
-        links = settle(tested if links is None else links.union(tested))
-        roots = connected_components(links)
-        rest = open_links.join(chosen, ["a", "b"], "left_anti")
-        for end in "ab":
-            root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-            rest = rest.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-        open_links = settle(rest.where("root_a <> root_b").drop("root_a", "root_b"))
-    if roots is None:
-        return candidates.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
-    return roots
+    ranked = open_links.join(left, "a").join(right, "b")
+    rank_a, rank_b = (F.struct(F.col(f"d{end}").alias("degree"), (-F.col(end)).alias("id")) for end in "ab")
+    up = F.when(rank_a < rank_b, _step("a", rank_b, "b")).otherwise(_step("b", rank_a, "a"))
+    first = ranked.select(up.alias("up")).groupBy("up.from").agg(F.max_by("up.to", "up.rank").alias("to"))
+    first = settle(first.select(F.greatest("from", "to").alias("a"), F.least("from", "to").alias("b")))
+
+    similar = _similar(n_words, percent)
+    one, two = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+
+    def hold(links: DataFrame) -> DataFrame:
+        return links.join(one, "a").join(two, "b").where(similar("text_a", "text_b")).select("a", "b")
+
+    links = settle(hold(first))
+    roots, rest = connected_components(links), open_links.join(first, ["a", "b"], "left_anti")
+    for end in "ab":
+        root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        rest = rest.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    more = settle(hold(rest.where("root_a <> root_b").select("a", "b")))
+    return roots if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

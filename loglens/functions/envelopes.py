@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -35,7 +37,7 @@ def is_json(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON value and that value is an object."""
-    return is_json(text) & F.ltrim(text).startswith("{")
+    return is_json(text) & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
 
 
 def utc_millis_text(ts: Column) -> Column:
@@ -53,10 +55,6 @@ def member(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
-def as_json_text(value: Column) -> Column:
-    """A variant written back as compact JSON text."""
-    return F.to_json(value)
-
 
 def with_parsed(df, text_col: str, json_col: str = "_json", object_col: str = "_is_object"):
     """Add the parsed value (``json_col``) and an is-one-JSON-object flag (``object_col``).
@@ -75,6 +73,6 @@ def with_parsed(df, text_col: str, json_col: str = "_json", object_col: str = "_
     return staged.withColumns(
         {
             json_col: F.when(valid, F.try_variant_get(F.col("_as_member"), "$.v", "variant")),
-            object_col: F.coalesce(valid & F.ltrim(text).startswith("{"), F.lit(False)),
+            object_col: F.coalesce(valid & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{"), F.lit(False)),
         }
     ).drop("_as_member", "_as_element_ok")

@@ -22,16 +22,6 @@ def top_level_field(value_text: Column, name: str) -> Column:
     return F.when(is_json_object(value_text), F.get_json_object(value_text, f"$.{name}"))
 
 
-def top_level_string(value_text: Column, name: str) -> Column:
-    """A top-level member only when it is a JSON string (else null)."""
-    parsed = F.try_parse_json(value_text)
-    field = F.try_variant_get(parsed, f"$.{name}", "variant")
-    return F.when(
-        is_json_object(value_text) & (F.schema_of_variant(field) == F.lit("STRING")),
-        F.try_variant_get(field, "$", "string"),
-    )
-
-
 def parse_event_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` read as a UTC instant; null for any other shape or date."""
     return F.when(

@@ -48,7 +48,7 @@ def clean_label(col: Column) -> Column:
 
 def utf8_text(col: Column) -> Column:
     """Bytes as UTF-8 text; invalid sequences read as U+FFFD, null stays null."""
-    return col.cast("string")
+    return F.make_valid_utf8(col.cast("string"))
 
 
 def blank(col: Column) -> Column:

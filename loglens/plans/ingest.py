@@ -187,7 +187,8 @@ def publish(
     if mine is not None:
         accepted = accepted.join(mine.select("sub_id"), "sub_id", "left_anti")
     if current is not None:
-        ends = _merge_ends([log_ends(current)] + ([log_ends(mine)] if mine is not None else []))
+        before = _ends_before(spark, log_path, batch_id, written)
+        ends = _merge_ends([log_ends(current)] + ([before] if before is not None else []))
     else:
         ends = _ends_before(spark, log_path, batch_id, written)
     if ends is not None:
@@ -208,7 +209,10 @@ def archive_from_log(records: DataFrame, archive_path: str, batch_id: int = 0) -
             F.substring(F.sha2(F.concat_ws("|", "topic", "partition", "offset"), 256), 1, 16),
         ).alias("doc_id"),
         utf8_text(F.col("key")).alias("key"),
-        F.get_json_object(utf8_text(F.col("value")), "$.action").alias("message"),
+        # Written back from the parsed value, so that strings and nulls stay JSON.
+        F.to_json(F.try_variant_get(F.try_parse_json(utf8_text(F.col("value"))), "$.action", "variant")).alias(
+            "message"
+        ),
         "partition",
         "offset",
         "sub_id",

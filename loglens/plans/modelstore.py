@@ -16,17 +16,31 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators.training import GBTParams, cross_validate
 from loglens.plans.census import SPEC, census, featurize_and_split_to
-from loglens.session import shared_dir
+from loglens.session import shared_dir, table_path
 from loglens.sources import models as model_io
 from loglens.sources.splits import read_split
 
-# Iterations of the stored model unless a caller asks for another count. Fewer than the full
-# configuration's 120: on the labelled tables here 20 trees reach the same cross-validated
-# F1, train in a fraction of the time, and score every event six times faster.
-TRAINING_ITERATIONS = 20
+# Iterations of the stored model unless a caller asks for another count.
+TRAINING_ITERATIONS = 120
+# Session setting that names a folder for models which other applications share.
+MODEL_ROOT = "spark.loglens.modelRoot"
+
+
+def model_root(spark: SparkSession) -> str:
+    """Where splits and models are kept: the folder set for it, or this session's shared folder."""
+    return (spark.conf.get(MODEL_ROOT, None) or f"{shared_dir(spark)}/loglens").rstrip("/")
+
+
+def _table_state(spark: SparkSession, data_dir: str) -> str:
+    """The labelled table's files with their sizes and times; it changes when the table does."""
+    meta = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(table_path(data_dir, "census")).select(*meta).distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{data_dir.rstrip('/')}|{state[0]}|{state[1]}"
 
 
 @dataclass
@@ -49,8 +63,8 @@ class TrainedModels:
 _LOADED: dict[str, TrainedModels] = {}
 
 
-def _fingerprint(data_dir: str, params: GBTParams, folds: int, seed: int) -> str:
-    text = f"{data_dir.rstrip('/')}|{sorted(asdict(params).items())}|{folds}|{seed}"
+def _fingerprint(table: str, params: GBTParams, folds: int, seed: int) -> str:
+    text = f"{table}|{sorted(asdict(params).items())}|{folds}|{seed}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -73,8 +87,8 @@ def featurized_splits(spark: SparkSession, data_dir: str, seed: int = 42) -> str
 
     Layout as in :func:`loglens.plans.census.featurize_and_split_to`.
     """
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{seed}".encode()).hexdigest()[:16]
-    base = f"{shared_dir(spark)}/loglens/splits/{key}"
+    key = hashlib.sha1(f"{_table_state(spark, data_dir)}|{seed}".encode()).hexdigest()[:16]
+    base = f"{model_root(spark)}/splits/{key}"
     if base in _SPLITS:
         return _SPLITS[base]
     root = _finished_root(spark, base)
@@ -122,8 +136,8 @@ def trained_models(
     run folder (``classifier_root``).
     """
     params = params or GBTParams(max_iter=TRAINING_ITERATIONS)
-    key = _fingerprint(data_dir, params, folds, seed)
-    base = f"{shared_dir(spark)}/loglens/models/{key}"
+    key = _fingerprint(_table_state(spark, data_dir), params, folds, seed)
+    base = f"{model_root(spark)}/models/{key}"
     if base in _LOADED:
         return _LOADED[base]
     splits_root = featurized_splits(spark, data_dir, seed)

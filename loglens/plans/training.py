@@ -22,9 +22,10 @@ from loglens.operators.training import (
     grid_points,
 )
 from loglens.plans.census import SPEC, census
-from loglens.plans.modelstore import TRAINING_ITERATIONS, trained_models
+from loglens.plans.modelstore import TRAINING_ITERATIONS, featurized_splits, trained_models
 from loglens.session import run_dir
 from loglens.sources import models as model_io
+from loglens.sources.splits import read_split
 
 
 def _params(max_iter: int | None) -> GBTParams:
@@ -51,17 +52,10 @@ def train_classifier(
 
 
 def train_gbt(spark: SparkSession, data_dir: str, max_iter: int | None = None) -> DataFrame:
-    """One boosted-tree fit on split 1 (no tuning): size, depth and validation accuracy.
-
-    The stored model's refit is exactly this fit (same settings, seed and rows), so it is
-    reused; other settings are fitted here.
-    """
-    models = trained_models(spark, data_dir)
-    if _params(max_iter) == models.params:
-        model = models.best
-    else:
-        model = fit_gbt(models.split(spark, 1), _params(max_iter))
-    scored = model.transform(models.split(spark, 2))
+    """One boosted-tree fit on split 1 (no tuning): size, depth and validation accuracy."""
+    splits = f"{featurized_splits(spark, data_dir)}/splits"
+    model = fit_gbt(read_split(spark, splits, 1), _params(max_iter))
+    scored = model.transform(read_split(spark, splits, 2))
     accuracy = scored.agg(
         F.try_divide(
             F.count_if(F.col(PREDICTION) == F.col(fx.LABEL_INDEX)).cast("double"), F.count(F.lit(1))

@@ -171,19 +171,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: b
     by doc_id, keeps its line. A null text is one empty line and stays null. Repeated rows count as
     documents of their own; an empty table gives an empty result.
     """
-    gone = repeated_lines(docs, min_docs, keep_first).withColumnRenamed("text_id", "_text_id")
-    gone = gone.withColumnRenamed("lines", "_lines")
-    out = docs.withColumn("_id", F.unhex(F.md5("text")))
-    out = out.join(gone, out["_id"] == gone["_text_id"], "left")
+    gone = repeated_lines(docs, min_docs, keep_first)
+    # The row travels as one column, so that none of its own names can clash with these.
+    out = docs.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("text_id"), "text")
+    out = out.join(gone, "text_id", "left")
     without = F.pandas_udf(_without, StringType())
-    touched = F.when(F.col("_lines").isNotNull(), F.col("text"))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without(touched, F.col("_lines")))
+    touched = F.when(F.col("lines").isNotNull(), F.col("text"))
+    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(without(touched, F.col("lines")))
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in COUNTS]
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c not in COUNTS]
     return out.select(
         *columns,
         F.coalesce(n_lines, F.lit(1)).cast("bigint").alias("n_lines"),
-        F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("bigint").alias("n_dropped"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("bigint").alias("n_dropped"),
     )
 
 

@@ -158,11 +158,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     The decision is joined back by document id, so ids must be unique; rows without an id are
     matched with each other's decision only through the smallest number of copies.
     """
-    copies = mix(docs).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    copies = copies.withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc"])).where("_copies > 0")
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return joined.withColumn("_time", times).select(*docs.columns)
+    copies = mix(docs).groupBy("doc_id").agg(F.min("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(copies, rows["row.doc_id"].eqNullSafe(copies["doc_id"])).where("copies > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.3
 CONTEXT = 40
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
 @dataclass(frozen=True)

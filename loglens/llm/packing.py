@@ -8,12 +8,14 @@ patterns become ranges of piece ranks, so that Spark assigns every piece by its
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,61 +24,21 @@ from loglens.operators.ordering import number_rows
 
 SEQUENCE = 1024
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 # Pieces are planned by length in steps of so many tokens, rounded up.
 STEP = 8
-# Column generation stops when no pattern can lower the number of sequences by more than this share.
+# Column generation stops when no plan could need fewer sequences by more than this share.
 TOLERANCE = 0.01
-# Words whose ids a worker remembers; it starts afresh beyond.
-MOST_WORDS = 400_000
+# How the vocabulary's tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_UNSAFE = re.compile(r" (?=\s|\Z)")
 
-
-class WordEncoder:
-    """Token ids of texts by a tokenizer file, word by word with a memory of words met before.
-
-    The tokenizer never joins what stands before a single space with what follows it, so a text can
-    be cut there. Spaces before other white space stay within their piece.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def units(text: str) -> list[str]:
-        """Pieces of a text that follow a single space (the first one gets a mark instead)."""
-        parts = text.split(" ")
-        if _UNSAFE.search(text):
-            joined = parts[:1]
-            for part in parts[1:]:
-                if not part or part[0].isspace():
-                    joined[-1] += " " + part
-                else:
-                    joined.append(part)
-            parts = joined
-        parts[0] = "\0" + parts[0]
-        return parts
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        known, units = self.known, [self.units(t) for t in texts]
-        new = list({u for parts in units for u in parts if u not in known})
-        # A mark stands for "no space before"; a text that itself begins with one keeps the rest.
-        spelled = [u[1:] if u[:1] == "\0" else " " + u for u in new]
-        for unit, encoding in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            known[unit] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join([known[u] for u in parts]) for parts in units]
-
-
-_encoders: dict[str, WordEncoder] = {}
+@lru_cache(maxsize=2)
+def encoding(path: str) -> tiktoken.Encoding:
+    """A tokenizer from a file of byte strings and ranks; special tokens in a text are ordinary text."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -86,13 +48,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE)
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer_path) or _encoders.setdefault(tokenizer_path, WordEncoder(tokenizer_path))
+        encode = encoding(tokenizer_path).encode_to_numpy
         end = np.array([END_ID], "<u4").tobytes()
         for whole in batches:
             for first in range(0, len(whole), 500):
                 batch = whole.slice(first, 500)
                 rows: list[tuple] = []
-                ids = encoder([t or "" for t in batch.column("text").to_pylist()])
+                ids = [encode(t).astype("<u4").tobytes() if t else b"" for t in batch.column("text").to_pylist()]
                 for doc, held in zip(batch.column("doc_id").to_pylist(), ids):
                     held += end
                     total = len(held) // 4
@@ -138,9 +100,12 @@ def packing_patterns(widths: np.ndarray, needs: np.ndarray, room: int) -> list[t
     widths, needs = widths[order], needs[order].astype(float)
     fit = room // widths
     patterns, inverse, use = np.diag(fit.astype(float)), np.diag(1.0 / fit), needs / fit
+    bound = 0.0
     while True:
         worth, column = best_pattern(inverse.sum(axis=0), widths, room)
-        if worth <= 1 + TOLERANCE:
+        # No plan needs fewer sequences than the bound, the best one that any prices so far have given.
+        bound = max(bound, use.sum() / worth)
+        if use.sum() <= bound * (1 + TOLERANCE):
             break
         change = inverse @ column
         ratio = np.where(change > 1e-9, use / np.where(change > 1e-9, change, 1), np.inf)

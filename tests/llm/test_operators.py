@@ -123,8 +123,9 @@ def test_mix_meets_targets(spark, empty):
 def test_pieces_restore_the_tokens(docs, rows, empty):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
-    tokenizer = Tokenizer.from_file(path)
+    folder = os.environ["TOKENIZER_DIR"]
+    path = os.path.join(folder, packing.VOCABULARY)
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))  # the same vocabulary
     tokenizer.encode_special_tokens = True
     pieces = packing.pack(packing.token_pieces(docs, path)).toPandas()
     for doc_id, text, *_ in rows:

@@ -142,6 +142,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     Adds sequence_id and offset, the tokens before the piece in its sequence. Other columns pass
     through. An empty table gives an empty result.
     """
+    pieces = settle(pieces)  # numbering reads them twice
     width = F.ceil(F.col("length") / STEP).cast("int")
     ranked = settle(number_rows(pieces.withColumn("_width", width), [F.col("doc_id"), F.col("start")], ["_width"], "_rank"))
     counts = {r["_width"]: r["count"] for r in ranked.groupBy("_width").count().collect()}

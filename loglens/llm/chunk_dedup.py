@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.byte_runs import cut_runs
-from loglens.llm.common import read_table
+from loglens.llm.common import join_dealt, read_table
 from loglens.llm.hashing import RangeHashes, slices
 
 # Chunks have LEAST_CHUNK bytes at least, MOST_CHUNK at most, and about 2**CUT_BITS more than the
@@ -103,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("text_id", F.xxhash64("doc_id", "text"))
     found, place = chunks(rows), F.struct("doc_id", "text_id", "start")
     first = found.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    again = found.join(first.where("n > 1"), ["digest", "check"]).where(~place.eqNullSafe(F.col("first")))
+    again = join_dealt(found, first.where("n > 1"), ["digest", "check"], "text_id").where(~place.eqNullSafe(F.col("first")))
     cut = cut_runs(rows, again.select("text_id", "start", "end"), LEAST_RUN)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 

@@ -10,6 +10,8 @@ from loglens.session import shared_dir, table_path
 # ASCII white space and its complement, as the operators split words.
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
+# Parts that the rows of one key are dealt out to in joins.
+DEALS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +28,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def join_dealt(left: DataFrame, right: DataFrame, keys: list[str], by: str, how: str = "inner") -> DataFrame:
+    """Join with ``right``, one row a key, where a single key may hold a large part of ``left``.
+
+    The rows of a key are dealt out by the column ``by``, and its row of ``right`` goes to each deal.
+    """
+    dealt = left.withColumn("_deal", F.pmod(F.xxhash64(by), F.lit(DEALS)).cast("int"))
+    each = right.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    return dealt.join(each, [*keys, "_deal"], how).drop("_deal")
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

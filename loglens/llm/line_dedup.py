@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loglens.llm.common import read_table, settle
+from loglens.llm.common import join_dealt, read_table, settle
 
 MIN_DOCS = 10
 # The filters have BITS_PER_LINE bits for each line, up to MOST_BITS (128 MB each): that bounds
@@ -37,6 +37,11 @@ def line_keys(text: Column) -> Column:
     return F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")))
 
 
+def text_id() -> Column:
+    """Digest of a document's id and text. Repeated rows share it; copies under other ids do not."""
+    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))).alias("text_id")
+
+
 def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     """Filter positions of each hash: one row for each of the HASHES functions."""
     h = hashes.view(np.uint64)
@@ -112,7 +117,7 @@ def repeated_filter(hashes: DataFrame, n_bits: int) -> np.ndarray:
 
 
 def repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    """(text_id, lines): numbers of the lines to drop, for every distinct text that has some."""
+    """(text_id, lines): numbers of the lines to drop, for every document that has some."""
     spark = docs.sparkSession
     hashed = docs.select(F.transform(line_keys(F.col("text")), lambda k: F.xxhash64(k)).alias("hashes"))
     hashed = settle(hashed)
@@ -132,7 +137,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFram
             found.append([{"line": int(i), "fresh": bool(first[i])} for i in np.flatnonzero(hit)])
         return pd.Series(found)
 
-    keyed = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_id"), line_keys(F.col("text")).alias("keys"))
+    keyed = docs.select("doc_id", text_id(), line_keys(F.col("text")).alias("keys"))
     keyed = keyed.withColumn("found", suspects(F.transform("keys", lambda k: F.xxhash64(k))))
     lines = F.transform(
         "found",
@@ -145,7 +150,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFram
     place = F.struct("doc_id", "text_id", "line")
     often = lines.groupBy("key").agg(F.sum(F.col("fresh").cast("int")).alias("n"), F.min(place).alias("first"))
     often = often.where(F.col("n") >= min_docs)
-    dropped = lines.join(often, "key")
+    dropped = join_dealt(lines, often, ["key"], "text_id")
     if keep_first:
         dropped = dropped.where(~place.eqNullSafe(F.col("first")))
     return dropped.groupBy("text_id").agg(F.collect_set("line").alias("lines"))
@@ -173,7 +178,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: b
     """
     gone = repeated_lines(docs, min_docs, keep_first)
     # The row travels as one column, so that none of its own names can clash with these.
-    out = docs.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("text_id"), "text")
+    out = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), text_id(), "text")
     out = out.join(gone, "text_id", "left")
     without = F.pandas_udf(_without, StringType())
     touched = F.when(F.col("lines").isNotNull(), F.col("text"))

@@ -8,6 +8,8 @@
 3. Candidate links are confirmed on the full sets: first one for each class, to its most connected
    partner, then all others between classes that are still apart. Connected components come from
    large-star and small-star steps.
+4. Buckets whose members are not all in one component by then are compared in full, block by block,
+   for links between components. So no link that would join two components is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from loglens.llm.common import read_table, settle
+from loglens.llm.common import join_dealt, read_table, settle
 from loglens.llm.components import connected_components
 from loglens.llm.hashing import mix, shingle_sets
 
@@ -32,6 +34,8 @@ BANDS, ROWS = 32, 4
 # Candidates agree on this share of the signature at least: 0.8 less four standard errors.
 LEAST_AGREEMENT = 0.66
 PART = 256
+# Parts up to this size give all their candidate links at once.
+SMALL_PART = 8
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,7 +84,7 @@ def _part_links(ids: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np
     agree = np.stack([(signatures == row).mean(axis=1) for row in signatures])
     np.fill_diagonal(agree, 0)
     near = agree >= LEAST_AGREEMENT
-    if len(ids) <= 8:
+    if len(ids) <= SMALL_PART:
         a, b = np.nonzero(np.triu(near))
         return ids[a], ids[b]
     hub = near.sum(axis=1).argmax()
@@ -91,11 +95,33 @@ def _part_links(ids: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np
     return ids[a[keep]], ids[b[keep]]
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Links (a, b) between classes whose signatures agree well, from all buckets."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, doc_id, band, members) for every bucket in which classes meet."""
     placed = classes.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    placed = settle(placed.join(shared, "bucket"))
+    return settle(join_dealt(placed, shared, ["bucket"], "doc_id"))
+
+
+def _by_group(rows: DataFrame, keys: list[str], find, schema: str) -> DataFrame:
+    """Apply ``find(rows, cuts)`` to whole groups of the keys, many at a time; ``cuts`` are their bounds."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            held = rest[keys].to_numpy()
+            cut = np.flatnonzero((held[1:] != held[:-1]).any(axis=1)) + 1
+            if len(cut):
+                yield from find(rest.iloc[: cut[-1]], np.concatenate([[0], cut]))
+                rest = rest.iloc[cut[-1] :]
+        if rest is not None and len(rest):
+            yield from find(rest, np.array([0, len(rest)]))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, schema)
+
+
+def _candidates(classes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links (a, b) between classes whose signatures agree well, from all buckets."""
     # The member that meets most others over all bands stands for its bucket in every part.
     met = placed.groupBy("doc_id").agg(F.sum("members").alias("met"))
     joined = placed.join(met, "doc_id").join(classes.select("doc_id", "signature"), "doc_id")
@@ -109,21 +135,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
         "bucket", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), "hub.doc_id", "hub.signature"
     )
     members = joined.select("bucket", part.alias("part"), "doc_id", "signature").union(hubs)
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = rest[["bucket", "part"]].to_numpy()
-            cut = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            if len(cut):
-                yield from _linked(rest.iloc[: cut[-1]], np.concatenate([[0], cut]))
-                rest = rest.iloc[cut[-1] :]
-        if rest is not None and len(rest):
-            yield from _linked(rest, np.array([0, len(rest)]))
-
-    dealt = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return dealt.mapInPandas(link, "a long, b long").where("a <> b").distinct()
+    return _by_group(members, ["bucket", "part"], _linked, "a long, b long").where("a <> b").distinct()
 
 
 def _linked(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -134,6 +146,45 @@ def _linked(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
 
 
+def _links_between(classes: DataFrame, placed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Candidate links (a, b) in large buckets between classes of different components."""
+
+    def find(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            yield from _linked_between(rows.iloc[first:end], percent)
+
+    root = roots.select(F.col("node").alias("doc_id"), "root")
+    large = placed.where(F.col("members") > SMALL_PART).join(root, "doc_id", "left")
+    large = settle(large.withColumn("root", F.coalesce("root", "doc_id")))
+    apart = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    apart = apart.where("least <> most").select("bucket")
+    n_parts = F.ceil(F.col("members") / PART).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), n_parts).cast("int")
+    # Every part meets every part of its bucket, itself included, in one block.
+    other = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    blocks = join_dealt(large, apart, ["bucket"], "doc_id").select("*", part.alias("part"), other.alias("other"))
+    blocks = blocks.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    blocks = blocks.drop("members", "other").join(classes, "doc_id")
+    return _by_group(blocks, ["bucket", "low", "high"], find, "a long, b long").distinct()
+
+
+def _linked_between(block: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    left, right = block[block["part"] == block["low"]], block[block["part"] == block["high"]]
+    if not len(left) or not len(right):
+        return
+    bands, band = np.stack(right["bands"]), int(right["band"].iloc[0])
+    signatures = np.frombuffer(b"".join(right["signature"]), np.uint16).reshape(len(right), -1)
+    ids, roots, sizes = (right[name].to_numpy() for name in ("doc_id", "root", "n_shingles"))
+    for one in left.itertuples():
+        # Sets of too different sizes cannot overlap enough.
+        fits = 100 * np.minimum(sizes, one.n_shingles) >= percent * np.maximum(sizes, one.n_shingles)
+        at = np.flatnonzero(fits & (roots != one.root) & ((ids < one.doc_id) | (one.low != one.high)))
+        at = at[~(bands[at, :band] == one.bands[:band]).any(axis=1)]  # those met in an earlier band
+        at = at[(signatures[at] == np.frombuffer(one.signature, np.uint16)).mean(axis=1) >= LEAST_AGREEMENT]
+        if len(at):
+            yield pd.DataFrame({"a": np.maximum(ids[at], one.doc_id), "b": np.minimum(ids[at], one.doc_id)})
+
+
 def _similar(n_words: int, percent: int):
     def confirm(left: pd.Series, right: pd.Series) -> pd.Series:
         pairs = zip(shingle_sets(list(left), n_words), shingle_sets(list(right), n_words))
@@ -147,6 +198,13 @@ def _step(start: str, rank: Column, end: str) -> Column:
     return F.struct(F.col(start).alias("from"), rank.alias("rank"), F.col(end).alias("to"))
 
 
+def _hold(links: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The links whose ends are similar enough on their full sets."""
+    one, two = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    similar = _similar(n_words, percent)("text_a", "text_b")
+    return settle(links.join(one, "a").join(two, "b").where(similar).select("a", "b"))
+
+
 def _confirmed(docs: DataFrame, candidates: DataFrame, n_words: int, percent: int) -> DataFrame:
     """(node, root) of the classes, from candidate links that hold on the full sets."""
     open_links = settle(candidates)
@@ -161,18 +219,12 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, n_words: int, percent: in
     first = ranked.select(up.alias("up")).groupBy("up.from").agg(F.max_by("up.to", "up.rank").alias("to"))
     first = settle(first.select(F.greatest("from", "to").alias("a"), F.least("from", "to").alias("b")))
 
-    similar = _similar(n_words, percent)
-    one, two = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-
-    def hold(links: DataFrame) -> DataFrame:
-        return links.join(one, "a").join(two, "b").where(similar("text_a", "text_b")).select("a", "b")
-
-    links = settle(hold(first))
+    links = _hold(first, texts, n_words, percent)
     roots, rest = connected_components(links), open_links.join(first, ["a", "b"], "left_anti")
     for end in "ab":
         root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
         rest = rest.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-    more = settle(hold(rest.where("root_a <> root_b").select("a", "b")))
+    more = _hold(rest.where("root_a <> root_b").select("a", "b"), texts, n_words, percent)
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -187,10 +239,15 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int
     """
     sets = settle(_sets(docs, n_words))
     full = sets.where("set_id is not null and doc_id is not null")
-    same = F.min_by(F.struct("bands", "signature"), "doc_id").alias("own")
+    same = F.min_by(F.struct("bands", "signature", "n_shingles"), "doc_id").alias("own")
     classes = settle(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), same))
-    links = _candidates(classes.select("doc_id", "own.bands", "own.signature"))
-    roots = _confirmed(docs.select("doc_id", "text"), links, n_words, percent)
+    marked, texts = classes.select("doc_id", "own.*"), docs.select("doc_id", "text")
+    placed = _buckets(marked)
+    roots = _confirmed(texts, _candidates(marked, placed), n_words, percent)
+    between = settle(_links_between(marked, placed, roots, percent))
+    if not between.isEmpty():
+        more = _hold(between, texts, n_words, percent)
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     roots = classes.select("set_id", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
     roots = roots.select("set_id", F.coalesce("root", "doc_id").alias("component_id"))
     found = sets.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left")

@@ -89,7 +89,17 @@ def test_shared_lines(docs, rows, empty, keep_first):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, empty):
+@pytest.mark.parametrize("part", [256, 2])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, rows, empty, part):
+    """Also with buckets dealt out in tiny parts, and a chain of texts that differ by one more word each."""
+    monkeypatch.setattr(minhash_dedup, "PART", part)
+    chain = rows[-1][1].split()[:150]
+    rows = list(rows)
+    for i in range(60):
+        chain[(i * 37) % 150] = f"new{i}"
+        rows.append((1000 + (i * 17) % 60, " ".join(chain), None, "x", "y"))
+    docs = spark.createDataFrame(rows, DOCS)
+
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -98,7 +108,8 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     for a in sets:
         for b in sets:
             if sets[a] and a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                root = {k: root[a] if v == root[b] else v for k, v in root.items()}
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if v == high else v for k, v in root.items()}
     got = minhash_dedup.near_duplicates(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(sets[k]), root[k]) for k in sets}
     assert minhash_dedup.near_duplicates(empty).count() == 0

@@ -34,6 +34,8 @@ BANDS, ROWS = 32, 4
 # Candidates agree on this share of the signature at least: 0.8 less four standard errors.
 LEAST_AGREEMENT = 0.66
 PART = 256
+# Documents of one side of a block, where large groups are compared or confirmed block by block.
+BLOCK = 1024
 # Parts up to this size give all their candidate links at once.
 SMALL_PART = 8
 
@@ -158,7 +160,7 @@ def _links_between(classes: DataFrame, placed: DataFrame, roots: DataFrame, perc
     large = settle(large.withColumn("root", F.coalesce("root", "doc_id")))
     apart = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
     apart = apart.where("least <> most").select("bucket")
-    n_parts = F.ceil(F.col("members") / PART).cast("int")
+    n_parts = F.ceil(F.col("members") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), n_parts).cast("int")
     # Every part meets every part of its bucket, itself included, in one block.
     other = F.explode(F.sequence(F.lit(0), n_parts - 1))
@@ -205,6 +207,33 @@ def _hold(links: DataFrame, texts: DataFrame, n_words: int, percent: int) -> Dat
     return settle(links.join(one, "a").join(two, "b").where(similar).select("a", "b"))
 
 
+def _hold_by_block(links: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """As :func:`_hold`, for many links between few documents: a text goes once to each block of links."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    n_parts = ends.count() // BLOCK + 1
+    block = F.struct(*(F.pmod(F.xxhash64(end), F.lit(n_parts)).cast("int") for end in "ab")).alias("block")
+    asks = links.select(block, F.col("a").alias("doc_id"), F.col("b").alias("partner"))
+    asked = links.select(block, F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner"))
+    members = asks.union(asked).groupBy("block", "doc_id").agg(F.collect_set("partner").alias("partners"))
+    members = members.join(texts, "doc_id").select(F.xxhash64("block").alias("block"), "doc_id", "partners", "text")
+
+    def find(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            group = rows.iloc[first:end]
+            sets = dict(zip(group["doc_id"], shingle_sets(list(group["text"]), n_words)))
+            for one, partners in zip(group["doc_id"], group["partners"]):
+                if len(partners):
+                    own, others = sets[one], [sets[p] for p in partners]
+                    every, sizes = np.concatenate(others), np.array([len(s) for s in others])
+                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                    both = np.add.reduceat(own[at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+                    near = 100 * both >= percent * (len(own) + sizes - both)
+                    if near.any():
+                        yield pd.DataFrame({"a": one, "b": np.asarray(partners)[near]})
+
+    return settle(_by_group(members, ["block"], find, "a long, b long"))
+
+
 def _confirmed(docs: DataFrame, candidates: DataFrame, n_words: int, percent: int) -> DataFrame:
     """(node, root) of the classes, from candidate links that hold on the full sets."""
     open_links = settle(candidates)
@@ -246,7 +275,7 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int
     roots = _confirmed(texts, _candidates(marked, placed), n_words, percent)
     between = settle(_links_between(marked, placed, roots, percent))
     if not between.isEmpty():
-        more = _hold(between, texts, n_words, percent)
+        more = _hold_by_block(between, texts, n_words, percent)
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     roots = classes.select("set_id", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
     roots = roots.select("set_id", F.coalesce("root", "doc_id").alias("component_id"))

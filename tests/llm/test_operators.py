@@ -93,6 +93,7 @@ def test_shared_lines(docs, rows, empty, keep_first):
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, rows, empty, part):
     """Also with buckets dealt out in tiny parts, and a chain of texts that differ by one more word each."""
     monkeypatch.setattr(minhash_dedup, "PART", part)
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 4 * part)
     chain = rows[-1][1].split()[:150]
     rows = list(rows)
     for i in range(60):

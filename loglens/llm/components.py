@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        small = _to_least(large.distinct())
+        small = _to_least(large)
         ends = F.array(F.col("a"), F.col("b"))
         stars = small.select(F.explode(ends).alias("a"), F.col("least").alias("b")).where("a <> b")
         edges = settle(stars.distinct())

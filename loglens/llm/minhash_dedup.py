@@ -9,7 +9,8 @@
    partner, then all others between classes that are still apart. Connected components come from
    large-star and small-star steps.
 4. Buckets whose members are not all in one component by then are compared in full, block by block,
-   for links between components. So no link that would join two components is left out.
+   for links between components, which are confirmed where they are found. So no link that would
+   join two components is left out.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ BANDS, ROWS = 32, 4
 # Candidates agree on this share of the signature at least: 0.8 less four standard errors.
 LEAST_AGREEMENT = 0.66
 PART = 256
-# Documents of one side of a block, where large groups are compared or confirmed block by block.
-BLOCK = 1024
+# Documents of one side of a block, where large groups are compared block by block.
+BLOCK = 512
 # Parts up to this size give all their candidate links at once.
 SMALL_PART = 8
 
@@ -54,30 +55,26 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, n_words: int) -> DataFrame:
-    """Per document: size and digest of its set; its bands and a short signature."""
+    """Per document: size and digest of its set, and its signature: 16 bits of every minimum."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"n_shingles": [], "set_id": [], "bands": [], "signature": []}
+            out: dict[str, list] = {"n_shingles": [], "set_id": [], "signature": []}
             for shingles in shingle_sets(batch.column("text").to_pylist(), n_words):
                 out["n_shingles"].append(len(shingles))
                 if not len(shingles):
-                    for name in ("set_id", "bands", "signature"):
-                        out[name].append(None)
+                    out["set_id"].append(None)
+                    out["signature"].append(None)
                     continue
                 spread = mix(shingles + np.uint64(1)) * (shingles | np.uint64(1))
                 digest = np.array([shingles.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)])
-                minima = signature(shingles)
-                bands = minima.reshape(BANDS, ROWS) * _FACTORS[:ROWS]
-                bands = mix(bands.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 out["set_id"].append(digest.tobytes())
-                out["bands"].append(bands.view(np.int64))
-                out["signature"].append(mix(minima).astype(np.uint16).tobytes())
-            types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
+                out["signature"].append(mix(signature(shingles)).astype(np.uint16).tobytes())
+            types = (pa.int64(), pa.binary(), pa.binary())
             columns = [pa.array(v, t) for v, t in zip(out.values(), types)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *out])
 
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
+    schema = "doc_id long, n_shingles long, set_id binary, signature binary"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, schema)
 
 
@@ -99,7 +96,11 @@ def _part_links(ids: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """(bucket, doc_id, band, members) for every bucket in which classes meet."""
-    placed = classes.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    # A band is 2 * ROWS bytes of the signature.
+    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    minima = F.substring("signature", F.col("band") * (2 * ROWS) + 1, F.lit(2 * ROWS))
+    placed = classes.select("doc_id", "signature", band)
+    placed = placed.select("doc_id", "band", F.xxhash64("band", minima).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return settle(join_dealt(placed, shared, ["bucket"], "doc_id"))
 
@@ -148,43 +149,65 @@ def _linked(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
 
 
-def _links_between(classes: DataFrame, placed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate links (a, b) in large buckets between classes of different components."""
+def _links_between(
+    classes: DataFrame, texts: DataFrame, placed: DataFrame, roots: DataFrame, n_words: int, percent: int
+) -> DataFrame:
+    """Links (a, b) that hold between classes of different components, from all large buckets.
+
+    Buckets with the same most connected member share most others too, so they are compared as one
+    group. A group is dealt out in parts, and every two parts meet in one block with their texts. A
+    block returns one link at most for any two components.
+    """
 
     def find(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
         for first, end in zip(cuts[:-1], cuts[1:]):
-            yield from _linked_between(rows.iloc[first:end], percent)
+            yield pd.DataFrame(_linked_between(rows.iloc[first:end], n_words, percent), columns=["a", "b"])
 
     root = roots.select(F.col("node").alias("doc_id"), "root")
     large = placed.where(F.col("members") > SMALL_PART).join(root, "doc_id", "left")
-    large = settle(large.withColumn("root", F.coalesce("root", "doc_id")))
-    apart = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    apart = apart.where("least <> most").select("bucket")
+    large = settle(large.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    met = large.groupBy("doc_id").agg(F.count("*").alias("met"))
+    leader = F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("leader")
+    apart = large.join(met, "doc_id").groupBy("bucket").agg(leader, F.min("root").alias("least"), F.max("root").alias("most"))
+    apart = apart.where("least <> most").select("bucket", "leader")
+    groups = settle(join_dealt(large, apart, ["bucket"], "doc_id").select("leader", "doc_id", "root").distinct())
+    sizes = groups.groupBy("leader").agg(F.count("*").alias("members"))
     n_parts = F.ceil(F.col("members") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), n_parts).cast("int")
-    # Every part meets every part of its bucket, itself included, in one block.
     other = F.explode(F.sequence(F.lit(0), n_parts - 1))
-    blocks = join_dealt(large, apart, ["bucket"], "doc_id").select("*", part.alias("part"), other.alias("other"))
-    blocks = blocks.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    blocks = blocks.drop("members", "other").join(classes, "doc_id")
-    return _by_group(blocks, ["bucket", "low", "high"], find, "a long, b long").distinct()
+    blocks = join_dealt(groups, sizes, ["leader"], "doc_id").select(
+        "leader", "doc_id", "root", part.alias("part"), other.alias("other")
+    )
+    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    blocks = blocks.select("leader", low, high, "part", "doc_id", "root")
+    blocks = blocks.join(classes, "doc_id").join(texts, "doc_id")
+    return _by_group(blocks, ["leader", "low", "high"], find, "a long, b long")
 
 
-def _linked_between(block: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
-    left, right = block[block["part"] == block["low"]], block[block["part"] == block["high"]]
+def _linked_between(block: pd.DataFrame, n_words: int, percent: int) -> list[tuple[int, int]]:
+    low, high = int(block["low"].iloc[0]), int(block["high"].iloc[0])
+    part, ids, sizes = (block[name].to_numpy() for name in ("part", "doc_id", "n_shingles"))
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     if not len(left) or not len(right):
-        return
-    bands, band = np.stack(right["bands"]), int(right["band"].iloc[0])
-    signatures = np.frombuffer(b"".join(right["signature"]), np.uint16).reshape(len(right), -1)
-    ids, roots, sizes = (right[name].to_numpy() for name in ("doc_id", "root", "n_shingles"))
-    for one in left.itertuples():
+        return []
+    signatures = np.frombuffer(b"".join(block["signature"]), np.uint16).reshape(len(block), -1)
+    sets = list(shingle_sets(list(block["text"]), n_words))
+    roots, links = block["root"].to_numpy().copy(), []
+    for one in left:
         # Sets of too different sizes cannot overlap enough.
-        fits = 100 * np.minimum(sizes, one.n_shingles) >= percent * np.maximum(sizes, one.n_shingles)
-        at = np.flatnonzero(fits & (roots != one.root) & ((ids < one.doc_id) | (one.low != one.high)))
-        at = at[~(bands[at, :band] == one.bands[:band]).any(axis=1)]  # those met in an earlier band
-        at = at[(signatures[at] == np.frombuffer(one.signature, np.uint16)).mean(axis=1) >= LEAST_AGREEMENT]
-        if len(at):
-            yield pd.DataFrame({"a": np.maximum(ids[at], one.doc_id), "b": np.minimum(ids[at], one.doc_id)})
+        fits = 100 * np.minimum(sizes[right], sizes[one]) >= percent * np.maximum(sizes[right], sizes[one])
+        at = right[fits & (roots[right] != roots[one]) & ((ids[right] < ids[one]) | (low != high))]
+        at = at[(signatures[at] == signatures[one]).mean(axis=1) >= LEAST_AGREEMENT]
+        if not len(at):
+            continue
+        every, lengths = np.concatenate([sets[i] for i in at]), sizes[at]
+        place = np.minimum(np.searchsorted(sets[one], every), sizes[one] - 1)
+        both = np.add.reduceat(sets[one][place] == every, np.cumsum(lengths) - lengths, dtype=np.int64)
+        for i in at[100 * both >= percent * (sizes[one] + lengths - both)]:
+            if roots[i] != roots[one]:
+                links.append((ids[one], ids[i]))
+                roots[roots == roots[i]] = roots[one]
+    return links
 
 
 def _similar(n_words: int, percent: int):
@@ -207,33 +230,6 @@ def _hold(links: DataFrame, texts: DataFrame, n_words: int, percent: int) -> Dat
     return settle(links.join(one, "a").join(two, "b").where(similar).select("a", "b"))
 
 
-def _hold_by_block(links: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """As :func:`_hold`, for many links between few documents: a text goes once to each block of links."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    n_parts = ends.count() // BLOCK + 1
-    block = F.struct(*(F.pmod(F.xxhash64(end), F.lit(n_parts)).cast("int") for end in "ab")).alias("block")
-    asks = links.select(block, F.col("a").alias("doc_id"), F.col("b").alias("partner"))
-    asked = links.select(block, F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner"))
-    members = asks.union(asked).groupBy("block", "doc_id").agg(F.collect_set("partner").alias("partners"))
-    members = members.join(texts, "doc_id").select(F.xxhash64("block").alias("block"), "doc_id", "partners", "text")
-
-    def find(rows: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
-        for first, end in zip(cuts[:-1], cuts[1:]):
-            group = rows.iloc[first:end]
-            sets = dict(zip(group["doc_id"], shingle_sets(list(group["text"]), n_words)))
-            for one, partners in zip(group["doc_id"], group["partners"]):
-                if len(partners):
-                    own, others = sets[one], [sets[p] for p in partners]
-                    every, sizes = np.concatenate(others), np.array([len(s) for s in others])
-                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
-                    both = np.add.reduceat(own[at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
-                    near = 100 * both >= percent * (len(own) + sizes - both)
-                    if near.any():
-                        yield pd.DataFrame({"a": one, "b": np.asarray(partners)[near]})
-
-    return settle(_by_group(members, ["block"], find, "a long, b long"))
-
-
 def _confirmed(docs: DataFrame, candidates: DataFrame, n_words: int, percent: int) -> DataFrame:
     """(node, root) of the classes, from candidate links that hold on the full sets."""
     open_links = settle(candidates)
@@ -268,14 +264,13 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int
     """
     sets = settle(_sets(docs, n_words))
     full = sets.where("set_id is not null and doc_id is not null")
-    same = F.min_by(F.struct("bands", "signature", "n_shingles"), "doc_id").alias("own")
+    same = F.min_by(F.struct("signature", "n_shingles"), "doc_id").alias("own")
     classes = settle(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), same))
     marked, texts = classes.select("doc_id", "own.*"), docs.select("doc_id", "text")
     placed = _buckets(marked)
     roots = _confirmed(texts, _candidates(marked, placed), n_words, percent)
-    between = settle(_links_between(marked, placed, roots, percent))
-    if not between.isEmpty():
-        more = _hold_by_block(between, texts, n_words, percent)
+    more = settle(_links_between(marked, texts, placed, roots, n_words, percent))
+    if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     roots = classes.select("set_id", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
     roots = roots.select("set_id", F.coalesce("root", "doc_id").alias("component_id"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,29 +175,67 @@ def subscribe(
     start: str | Mapping[int, int] = "latest",
     file_name: str | None = None,
     max_files_per_trigger: int | None = None,
+    starts_path: str | None = None,
 ) -> DataFrame:
     """Subscribe to one topic of a file log as a stream, from a starting point.
 
+    As :func:`subscribe_records`, with projected records (key and value as text).
+    """
+    return project_records(
+        subscribe_records(spark, folder, topic, start, file_name, max_files_per_trigger, starts_path)
+    )
+
+
+def _latest_starts(spark: SparkSession, records: DataFrame, starts_path: str | None) -> DataFrame:
+    """(partition, _from): the end offset of every partition, as it was at the first call for ``starts_path``."""
+    schema = "partition int, _from bigint"
+    ends = records.groupBy("partition").agg((F.max("offset") + F.lit(1)).alias("_from"))
+    if not starts_path:
+        return ends
+    try:
+        saved = spark.read.schema(schema).parquet(starts_path)
+    except AnalysisException:
+        saved = None
+    if saved is None or saved.isEmpty():
+        # A row for no partition tells a topic that had no records from offsets never saved.
+        first = spark.range(1).select(F.lit(-1).alias("partition"), F.lit(0).cast("bigint").alias("_from"))
+        ends.union(first).coalesce(1).write.mode("append").parquet(starts_path)
+        saved = spark.read.schema(schema).parquet(starts_path)
+    return saved
+
+
+def subscribe_records(
+    spark: SparkSession,
+    folder: str,
+    topic: str,
+    start: str | Mapping[int, int] = "latest",
+    file_name: str | None = None,
+    max_files_per_trigger: int | None = None,
+    starts_path: str | None = None,
+) -> DataFrame:
+    """The records of one topic of a file log as a stream, from a starting point.
+
     ``earliest`` streams every record; ``latest`` only records appended after the call (the
     end offset of every partition is read once, at subscription, and earlier offsets are
     skipped); a mapping from partition to offset starts those partitions there and the others
-    at their earliest record. Returns projected records (key and value as text).
+    at their earliest record. With ``starts_path``, a folder beside the stream's checkpoint, the
+    offsets of ``latest`` are saved at the first start and used again after a restart, so that
+    records appended in between are not skipped.
     """
     stream = read_log_stream(spark, folder, file_name, max_files_per_trigger)
     stream = stream.where(F.col("topic") == F.lit(topic))
     if start == "earliest":
-        return project_records(stream)
+        return stream
     if start == "latest":
         reader = spark.read.option("pathGlobFilter", file_name) if file_name else spark.read
         current = reader.schema(RECORD_SCHEMA).parquet(folder).where(F.col("topic") == F.lit(topic))
-        ends = current.groupBy("partition").agg((F.max("offset") + F.lit(1)).alias("_from"))
+        ends = _latest_starts(spark, current, starts_path)
         # One row per partition of one topic: a small, bounded side of a stream-static join.
         joined = stream.join(F.broadcast(ends), "partition", "left")
-        kept = joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
-        return project_records(kept)
+        return joined.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_from")
     if isinstance(start, Mapping):
         cond = F.lit(True)
         for partition, offset in start.items():
             cond = cond & ~((F.col("partition") == F.lit(int(partition))) & (F.col("offset") < F.lit(int(offset))))
-        return project_records(stream.where(cond))
+        return stream.where(cond)
     raise ValueError("start must be 'earliest', 'latest' or a partition-to-offset mapping")

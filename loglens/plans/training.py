@@ -21,11 +21,12 @@ from loglens.operators.training import (
     fold_scores,
     grid_points,
 )
-from loglens.plans.census import SPEC, census
-from loglens.plans.modelstore import TRAINING_ITERATIONS, featurized_splits, trained_models
+from loglens.plans.census import SPEC, census, featurize_and_split_to
+from loglens.plans.modelstore import TRAINING_ITERATIONS, featurized_splits, train_run, trained_models
 from loglens.session import run_dir
 from loglens.sources import models as model_io
 from loglens.sources.splits import read_split
+from loglens.sources.tables import read_census_csv, spread
 
 
 def _params(max_iter: int | None) -> GBTParams:
@@ -173,3 +174,40 @@ def class_sample(
     return fx.as_arrays(
         scored.select(SPEC.id_col, PREDICTION, SPEC.label, fx.LABEL_INDEX, fx.INDEXED), fx.INDEXED
     )
+
+
+def persons_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The people of a header CSV file under the labelled table's column names; blank fields are null."""
+    rows = read_census_csv(spark, csv_path)
+    columns = []
+    for name in rows.columns:
+        column, own = F.col(f"`{name}`").cast("string"), name.strip().replace("-", "_")
+        if own in (*SPEC.numeric, "fnlwgt"):
+            column = F.trim(column).try_cast("double")
+        else:
+            column = F.when(F.trim(column) != "", column)
+        columns.append(column.alias(own))
+    return rows.select(*columns)
+
+
+def train_from_csv(spark: SparkSession, csv_path: str, root: str, max_iter: int | None = None) -> DataFrame:
+    """Train from a header CSV file; save both models below ``root`` and report validation quality.
+
+    Writes ``persons`` (the lines with the ids they were given), ``quarantine`` (incomplete persons),
+    ``splits``, ``features`` and ``classifier``. ``root`` must be new.
+    """
+    numbered = persons_from_csv(spark, csv_path).withColumn(SPEC.id_col, F.monotonically_increasing_id())
+    # Stored first, so that every later pass sees the same ids.
+    numbered.write.parquet(f"{root}/persons")
+    persons = spread(spark.read.parquet(f"{root}/persons"))
+    featurize_and_split_to(persons, root)
+    models = train_run(spark, root, root, _params(max_iter))
+    valid = spark.read.parquet(f"{root}/splits").count()
+    quality = metrics.quality_report(models.best.transform(models.split(spark, 2)))
+    return quality.select(
+        F.lit(persons.count()).cast("bigint").alias("lines"),
+        F.lit(valid).cast("bigint").alias("valid_persons"),
+        F.col("rows").alias("validation_persons"),
+        "accuracy_percent",
+        "weighted_f1",
+    )

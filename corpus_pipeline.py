@@ -25,8 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share; the documents stay."""
-    kept = drop_repeated_lines(docs).select(*docs.columns)
+    """Drop lines that ten documents or more share from all but the first; the documents stay."""
+    kept = drop_repeated_lines(docs, keep_first=True).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -147,7 +147,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFram
     lines = settle(
         lines.select("doc_id", "text_id", "s.line", "s.fresh", F.unhex(F.md5("s.key")).alias("key"))
     )
-    place = F.struct("doc_id", "text_id", "line")
+    place = F.struct("doc_id", "text_id")
     often = lines.groupBy("key").agg(F.sum(F.col("fresh").cast("int")).alias("n"), F.min(place).alias("first"))
     often = often.where(F.col("n") >= min_docs)
     dropped = join_dealt(lines, often, ["key"], "text_id")
@@ -172,8 +172,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: b
     ``docs`` needs doc_id and text; all its columns are returned, ``text`` with the other lines
     joined by newlines, and ``n_lines`` and ``n_dropped`` beside them. Lines are compared without
     outer ASCII white space and with A-Z in lower case; lines that are then empty always stay. A
-    line repeated within one document counts once. With ``keep_first`` the first place of each key,
-    by doc_id, keeps its line. A null text is one empty line and stays null. Repeated rows count as
+    line repeated within one document counts once. With ``keep_first`` the first document with a key,
+    by doc_id, keeps all its lines of that key, so that one of several copies stays whole. A null text is one empty line and stays null. Repeated rows count as
     documents of their own; an empty table gives an empty result.
     """
     gone = repeated_lines(docs, min_docs, keep_first)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from loglens.llm import (
     chunk_dedup,
     embedding_dedup,
@@ -89,6 +90,15 @@ def test_shared_lines(docs, rows, empty, keep_first):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_text_with_many_copies_survives_once(spark):
+    text = "one line\nanother line\none line\n\nthe end"
+    made = [(i, text, len(text)) for i in range(12)] + [(12, "a text of its own\nanother line", 30)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, n_chars int")
+    kept = {r.doc_id: r for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert (kept[0].text, kept[0].n_chars) == (text, len(text))
+    assert all(not kept[i].text.strip() for i in range(1, 12)) and kept[12].text == "a text of its own"
+
+
 @pytest.mark.parametrize("part", [256, 2])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, rows, empty, part):
     """Also with buckets dealt out in tiny parts, and a chain of texts that differ by one more word each."""

@@ -9,6 +9,7 @@ patterns become ranges of piece ranks, so that Spark assigns every piece by its
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,16 +36,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """A tokenizer from a file of byte strings and ranks; special tokens in a text are ordinary text."""
+    """A tokenizer from a file of byte strings and ranks, and the added tokens of the JSON file beside it."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of at most ``sequence`` tokens: doc_id, start, length, ids (32-bit), doc_tokens.
 
-    Each document ends with the id END_ID. Null texts count as empty.
+    Each document ends with the id END_ID. Null texts count as empty. An added token of the vocabulary,
+    such as <|endoftext|>, has its own id where it stands in a text.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +58,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE)
             for first in range(0, len(whole), 500):
                 batch = whole.slice(first, 500)
                 rows: list[tuple] = []
-                ids = [encode(t).astype("<u4").tobytes() if t else b"" for t in batch.column("text").to_pylist()]
+                texts = batch.column("text").to_pylist()
+                ids = [encode(t, allowed_special="all").astype("<u4").tobytes() if t else b"" for t in texts]
                 for doc, held in zip(batch.column("doc_id").to_pylist(), ids):
                     held += end
                     total = len(held) // 4

@@ -142,13 +142,16 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
-def test_pieces_restore_the_tokens(docs, rows, empty):
+def test_pieces_restore_the_tokens(spark, rows, empty):
     from tokenizers import Tokenizer
 
+    marked = ["<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|>", "<|endoftext| >"]
+    rows = rows + [(100 + i, text, None, "x", "y") for i, text in enumerate(marked)]
+    docs = spark.createDataFrame(rows, DOCS)
+
     folder = os.environ["TOKENIZER_DIR"]
     path = os.path.join(folder, packing.VOCABULARY)
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))  # the same vocabulary
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(packing.token_pieces(docs, path)).toPandas()
     for doc_id, text, *_ in rows:
         own = pieces[pieces["doc_id"] == doc_id].sort_values("start")

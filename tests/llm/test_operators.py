@@ -171,6 +171,21 @@ def test_chunks_remove_later_passages_only(docs, rows, empty):
     assert chunk_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_shared_passages_go_whole(spark):
+    """Passages of 51 words, each in two documents between other text, go from the first byte to the last."""
+    rng = random.Random(6)
+    made, left = [], {}
+    for i in range(200):
+        passage = "é".join(text_of(rng, 17) for _ in range(3))
+        # The characters beside the passages differ, but have a byte in common.
+        for doc_id, last, first in ((i, "é", "é"), (1000 + i, "ĩ", "è")):
+            before, after = text_of(rng, rng.randint(5, 40)) + last, first + text_of(rng, rng.randint(5, 40))
+            made.append((doc_id, before + passage + after))
+            left[doc_id] = before + (passage if doc_id < 1000 else "") + after
+    got = chunk_dedup.drop_repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == left
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal(16)

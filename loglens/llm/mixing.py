@@ -25,13 +25,14 @@ MOST_COPIES = 2
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """Narrow rows of the mix: document, source, size in words and the two bucket numbers."""
+    """Narrow rows of the mix: document, source, size in words, hash and its two bucket numbers."""
     code = F.xxhash64("doc_id", "text")
     mask = (1 << BUCKET_BITS) - 1
     return docs.select(
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
+        code.alias("code"),
         F.shiftrightunsigned(code, 64 - BUCKET_BITS).alias("bucket"),
         F.shiftrightunsigned(code, 64 - 2 * BUCKET_BITS).bitwiseAND(F.lit(mask)).alias("fine"),
     )
@@ -113,6 +114,11 @@ def mix(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     have size 0. Equal rows share their hash, so they are taken alike. An empty table gives an
     empty result; a source without a target is not taken.
     """
+    return decisions(docs, targets).drop("code")
+
+
+def decisions(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`mix` with ``code``, the document hash that decides within a source."""
     narrow = settle(sized(docs))
     coarse = narrow.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     coarse = settle(coarse)
@@ -149,18 +155,20 @@ def mix(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        "code",
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: every row of ``docs`` as often as the mix takes it.
 
-    The decision is joined back by document id, so ids must be unique; rows without an id are
-    matched with each other's decision only through the smallest number of copies.
+    The decision is joined back by source and document hash, which it depends on alone. So every row
+    keeps its own, also where ids are missing or repeated.
     """
-    copies = mix(docs).groupBy("doc_id").agg(F.min("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(copies, rows["row.doc_id"].eqNullSafe(copies["doc_id"])).where("copies > 0")
+    copies = decisions(docs).groupBy("source", "code").agg(F.min("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("own"))
+    same = (F.col("own") == F.col("code")) & F.col("row.source").eqNullSafe(F.col("source"))
+    joined = rows.join(copies, same).where("copies > 0")
     return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 

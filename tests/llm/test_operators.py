@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglens.llm import (
@@ -142,6 +143,15 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_decision(spark):
+    rng = random.Random(8)
+    made = [(None if i % 2 else 7, text_of(rng, 20), rng.choice(["a", "b", "c", None])) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    want = {r.source: r.n for r in mixing.mix(docs).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    got = Counter(r.source for r in mixing.mixed_documents(docs).collect())
+    assert got == want and len(want) == 4
+
+
 def test_pieces_restore_the_tokens(spark, rows, empty):
     from tokenizers import Tokenizer
 

@@ -8,61 +8,38 @@ patterns become ranges of piece ranks, so that Spark assigns every piece by its
 
 from __future__ import annotations
 
-import base64
-import json
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.common import read_table, settle
+from loglens.llm.tokens import token_ids, vocabulary_path
 from loglens.operators.ordering import number_rows
 
 SEQUENCE = 1024
-END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
 # Pieces are planned by length in steps of so many tokens, rounded up.
 STEP = 8
 # Column generation stops when no plan could need fewer sequences by more than this share.
 TOLERANCE = 0.01
-# How the vocabulary's tokenizer splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def encoding(path: str) -> tiktoken.Encoding:
-    """A tokenizer from a file of byte strings and ranks, and the added tokens of the JSON file beside it."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of at most ``sequence`` tokens: doc_id, start, length, ids (32-bit), doc_tokens.
 
-    Each document ends with the id END_ID. Null texts count as empty. An added token of the vocabulary,
-    such as <|endoftext|>, has its own id where it stands in a text.
+    Each document ends with the id END_ID. Null texts count as empty.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer_path).encode_to_numpy
-        end = np.array([END_ID], "<u4").tobytes()
         for whole in batches:
             for first in range(0, len(whole), 500):
                 batch = whole.slice(first, 500)
                 rows: list[tuple] = []
                 texts = batch.column("text").to_pylist()
-                ids = [encode(t, allowed_special="all").astype("<u4").tobytes() if t else b"" for t in texts]
-                for doc, held in zip(batch.column("doc_id").to_pylist(), ids):
-                    held += end
-                    total = len(held) // 4
+                for doc, ids in zip(batch.column("doc_id").to_pylist(), token_ids(texts, tokenizer_path)):
+                    held, total = ids.tobytes(), len(ids)
                     for start in range(0, total, sequence):
                         piece = held[4 * start : 4 * (start + sequence)]
                         rows.append((doc, start, len(piece) // 4, piece, total))
@@ -179,8 +156,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, vocabulary_path(tokenizer_dir)).withColumn("ids_crc32", F.crc32("ids"))
     placed = pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

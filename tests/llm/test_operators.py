@@ -24,6 +24,7 @@ from loglens.llm import (
     quality,
     suffix_arrays,
     suffix_dedup,
+    tokens,
 )
 from loglens.llm.components import connected_components
 
@@ -160,13 +161,13 @@ def test_pieces_restore_the_tokens(spark, rows, empty):
     docs = spark.createDataFrame(rows, DOCS)
 
     folder = os.environ["TOKENIZER_DIR"]
-    path = os.path.join(folder, packing.VOCABULARY)
+    path = tokens.vocabulary_path()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))  # the same vocabulary
     pieces = packing.pack(packing.token_pieces(docs, path)).toPandas()
     for doc_id, text, *_ in rows:
         own = pieces[pieces["doc_id"] == doc_id].sort_values("start")
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
-        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, tokens.END_ID]
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all()
         assert sequence["length"].sum() <= packing.SEQUENCE

@@ -2,10 +2,10 @@
 
 The flow follows "log first": accepted envelopes are appended to the log, and the archive is
 written from the records the log accepted, so an archive write can never precede its log
-record. Every output row carries its post id and the ingest batch that wrote it; a batch
-that runs again (after a failure, or a stream replaying it) anti-joins on the post ids of its
-own tagged output, so it neither loses nor duplicates records. Offsets continue from a small
-end-offset snapshot kept beside the log.
+record. Every output table has one partition per ingest batch, and every row its post id; a batch
+that runs again (after a failure, or a stream replaying it) reads the partition it began and adds
+only the posts missing there, so it neither loses nor duplicates records, whatever came before it.
+Offsets continue from a small end-offset snapshot kept beside the log.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Extra columns the file log and the archive keep next to each record: the post it came from
-# and the ingest batch that wrote it (which makes a replayed batch find its own output).
+# and the ingest batch that wrote it, which partitions the table.
 TAGS = T.StructType([T.StructField("sub_id", T.LongType()), T.StructField("ingest_batch", T.LongType())])
 ARCHIVE_SCHEMA = T.StructType(
     [
@@ -54,6 +54,20 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType | None = None
         return None
 
 
+def _begun(spark: SparkSession, path: str, batch_id: int, schema: T.StructType | None = None) -> DataFrame | None:
+    """What the table at ``path`` holds of one ingest batch; no other partition is read or listed."""
+    reader = (spark.read.schema(schema) if schema is not None else spark.read).option("basePath", path)
+    try:
+        return reader.parquet(f"{path}/ingest_batch={batch_id}")
+    except AnalysisException:
+        return None
+
+
+def _not_in(rows: DataFrame, begun: DataFrame | None) -> DataFrame:
+    """The rows of the posts that a begun batch has not written."""
+    return rows if begun is None else rows.join(begun.select("sub_id"), "sub_id", "left_anti")
+
+
 def read_written_log(spark: SparkSession, path: str) -> DataFrame:
     return topic_log.read_file_log(spark, path, TAGS)
 
@@ -121,10 +135,6 @@ def number_for_log(accepted: DataFrame, ends: DataFrame | None) -> DataFrame:
     )
 
 
-def _tagged(df: DataFrame | None, batch_id: int) -> DataFrame | None:
-    return None if df is None else df.where(F.col("ingest_batch") == F.lit(batch_id))
-
-
 ENDS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -147,28 +157,37 @@ def _merge_ends(parts: list[DataFrame]) -> DataFrame:
     return merged.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
-def _ends_before(spark: SparkSession, log_path: str, batch_id: int, written: DataFrame | None) -> DataFrame | None:
+def _ends_before(spark: SparkSession, log_path: str, batch_id: int, begun: DataFrame | None) -> DataFrame | None:
     """End offsets of the log before ``batch_id`` plus whatever that batch already appended.
 
-    Reads the newest end-offset snapshot of an earlier batch (a table of one row per topic
-    partition) and this batch's own records, instead of scanning the whole log. A log without
-    snapshots is scanned once.
+    Every batch leaves a snapshot of one row per topic partition. That of the batch before is read; only
+    where batch numbers have a gap are the others searched.
     """
-    snapshots = _existing(spark, _ends_path(log_path), ENDS_SCHEMA)
     parts = []
+    snapshots = _existing(spark, f"{_ends_path(log_path)}/batch_id={batch_id - 1}", ENDS_SCHEMA)
+    if snapshots is None:
+        snapshots = _existing(spark, _ends_path(log_path), ENDS_SCHEMA)
+        if snapshots is not None:
+            latest = snapshots.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            snapshots = None if latest is None else snapshots.where(F.col("batch_id") == latest)
     if snapshots is not None:
-        earlier = snapshots.where(F.col("batch_id") < F.lit(batch_id))
-        latest = earlier.agg(F.max("batch_id")).first()[0]
-        if latest is not None:
-            parts.append(earlier.where(F.col("batch_id") == F.lit(latest)).drop("batch_id"))
-    if not parts and written is not None:
-        parts.append(log_ends(written.where(F.col("ingest_batch") != F.lit(batch_id))))
-    mine = _tagged(written, batch_id)
-    if mine is not None:
-        parts.append(log_ends(mine))
+        parts.append(snapshots.drop("batch_id"))
+    if begun is not None:
+        parts.append(log_ends(begun))
     return _merge_ends(parts) if parts else None
 
 
+LOG_SCHEMA = topic_log.with_columns(topic_log.RECORD_SCHEMA, TAGS)
+
+
+def open_log(spark: SparkSession, log_path: str) -> None:
+    """Make sure that the file log exists, so that it can be subscribed to before its first record."""
+    topic_log.append_records(spark.createDataFrame([], LOG_SCHEMA), log_path, BY_BATCH)
+
+
+BY_BATCH = ("ingest_batch", "topic", "partition")
+
+
 def publish(
     ingested: DataFrame, log_path: str, batch_id: int = 0, current: DataFrame | None = None
 ) -> DataFrame:
@@ -179,22 +198,19 @@ def publish(
     saved as this batch's snapshot.
     """
     spark = ingested.sparkSession
-    written = _existing(spark, log_path, topic_log.with_columns(topic_log.RECORD_SCHEMA, TAGS))
     accepted = ingested.where(F.col("status") == F.lit("accepted")).withColumn(
         "ingest_batch", F.lit(batch_id).cast("bigint")
     )
-    mine = _tagged(written, batch_id)
-    if mine is not None:
-        accepted = accepted.join(mine.select("sub_id"), "sub_id", "left_anti")
+    begun = _begun(spark, log_path, batch_id, LOG_SCHEMA)
+    ends = _ends_before(spark, log_path, batch_id, begun)
     if current is not None:
-        before = _ends_before(spark, log_path, batch_id, written)
-        ends = _merge_ends([log_ends(current)] + ([before] if before is not None else []))
-    else:
-        ends = _ends_before(spark, log_path, batch_id, written)
+        ends = _merge_ends([log_ends(current)] + ([ends] if ends is not None else []))
     if ends is not None:
         ends = ends.checkpoint(eager=True)
-    topic_log.append_records(number_for_log(accepted, ends), log_path)
-    records = _tagged(read_written_log(spark, log_path), batch_id)
+    topic_log.append_records(number_for_log(_not_in(accepted, begun), ends), log_path, BY_BATCH)
+    records = _begun(spark, log_path, batch_id, LOG_SCHEMA)
+    if records is None:  # no post was accepted
+        records = spark.createDataFrame([], LOG_SCHEMA)
     after = _merge_ends(([ends] if ends is not None else []) + [log_ends(records)])
     after.write.mode("overwrite").parquet(f"{_ends_path(log_path)}/batch_id={batch_id}")
     return records
@@ -219,10 +235,8 @@ def archive_from_log(records: DataFrame, archive_path: str, batch_id: int = 0) -
         "ingest_batch",
         "topic",
     )
-    done = _tagged(_existing(spark, archive_path, ARCHIVE_SCHEMA), batch_id)
-    if done is not None:
-        rows = rows.join(done.select("sub_id"), "sub_id", "left_anti")
-    rows.write.mode("append").partitionBy("topic").parquet(archive_path)
+    rows = _not_in(rows, _begun(spark, archive_path, batch_id, ARCHIVE_SCHEMA))
+    rows.write.mode("append").partitionBy("ingest_batch", "topic").parquet(archive_path)
 
 
 def record_rejects(ingested: DataFrame, rejects_path: str, batch_id: int = 0) -> None:
@@ -231,10 +245,8 @@ def record_rejects(ingested: DataFrame, rejects_path: str, batch_id: int = 0) ->
     rejected = ingested.where(F.col("status") == F.lit("rejected")).select(
         "sub_id", "topic", "log_key", "errors", "received_at", F.lit(batch_id).cast("bigint").alias("ingest_batch")
     )
-    done = _tagged(_existing(spark, rejects_path), batch_id)
-    if done is not None:
-        rejected = rejected.join(done.select("sub_id"), "sub_id", "left_anti")
-    rejected.write.mode("append").parquet(rejects_path)
+    rejected = _not_in(rejected, _begun(spark, rejects_path, batch_id))
+    rejected.write.mode("append").partitionBy("ingest_batch").parquet(rejects_path)
 
 
 def ingest_batch(posts_df: DataFrame, root: str, batch_id: int = 0, current_log: DataFrame | None = None) -> dict[str, str]:
@@ -246,11 +258,11 @@ def ingest_batch(posts_df: DataFrame, root: str, batch_id: int = 0, current_log:
     paths = {k: f"{root}/{k}" for k in ("ingested", "log", "archive", "rejects")}
     spark = posts_df.sparkSession
     results = ig.ingest(posts_df).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
-    done = _tagged(_existing(spark, paths["ingested"]), batch_id)
-    if done is not None:
-        results = results.join(done.select("sub_id"), "sub_id", "left_anti")
-    results.write.mode("append").parquet(paths["ingested"])
-    ingested = _tagged(spark.read.parquet(paths["ingested"]), batch_id)
+    begun = _begun(spark, paths["ingested"], batch_id)
+    _not_in(results, begun).write.mode("append").partitionBy("ingest_batch").parquet(paths["ingested"])
+    ingested = _begun(spark, paths["ingested"], batch_id, results.schema)
+    if ingested is None:  # a batch without posts
+        return paths
     records = publish(ingested, paths["log"], batch_id, current_log)
     archive_from_log(records, paths["archive"], batch_id)
     record_rejects(ingested, paths["rejects"], batch_id)

@@ -146,13 +146,13 @@ def from_offsets(records: DataFrame, topic: str, start: str | Mapping[int, int]
     return project_records(rows)
 
 
-def append_records(records: DataFrame, log_path: str) -> None:
-    """Append records to the file log, one folder per topic and partition.
+def append_records(records: DataFrame, log_path: str, by: Sequence[str] = ("topic", "partition")) -> None:
+    """Append records to the file log, one folder per topic and partition, or per value of the columns ``by``.
 
     A Spark write commits all its files or none, so a failed append leaves the log unchanged.
     One writer per topic partition at a time is the caller's contract (as with a broker).
     """
-    records.write.mode("append").partitionBy("topic", "partition").parquet(log_path)
+    records.write.mode("append").partitionBy(*by).parquet(log_path)
 
 
 def write_kafka(records: DataFrame, servers: str) -> None:

@@ -179,6 +179,38 @@ def score_events(
     )
 
 
+MISSING_VALUE = "missing_value"
+
+
+def score_people(people: DataFrame, spec: FeatureSpec, features: PipelineModel, classifier) -> DataFrame:
+    """Prediction, predicted_label and error for rows with the spec's features; a label is not needed.
+
+    ``error`` is ``missing_value`` when a feature is null, else ``unseen_value`` when a category is not
+    among those the chain was fitted on, else null. Only rows without an error have a prediction. The
+    rows' own label and all columns that are no features are kept.
+    """
+    known = fx.fitted_values(features, spec)
+    missing, unseen = F.lit(False), F.lit(False)
+    for c in spec.numeric + spec.categorical:
+        missing = missing | F.col(c).isNull()
+    for c in spec.categorical:
+        unseen = unseen | ~F.col(c).isin(known[c])
+    error = F.when(missing, F.lit(MISSING_VALUE)).when(unseen, F.lit(UNSEEN_VALUE))
+    # The chain also indexes a label: it gets one it knows, whatever the row has.
+    own = F.col(spec.label) if spec.label in people.columns else F.lit(None).cast("string")
+    flagged = people.withColumns({"error": error, "_own_label": own, spec.label: F.lit(known[spec.label][0])})
+    kept = [c for c in people.columns if c not in spec.checked]
+    scored = classifier.transform(features.transform(with_fillers(flagged, spec, known)))
+    fine = F.col("error").isNull()
+    return scored.select(
+        *kept,
+        F.col("_own_label").alias(spec.label),
+        F.when(fine, F.col(PREDICTION)).alias("prediction"),
+        F.when(fine, label_text(F.col(PREDICTION), known[spec.label])).alias("predicted_label"),
+        "error",
+    )
+
+
 def baseline_prediction(
     education_num: Column, capital_gain: Column, marital_status: Column, hours_per_week: Column
 ) -> Column:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.operators import scoring as sc
 from loglens.operators.training import GBTParams
 from loglens.plans.census import SPEC
 from loglens.plans.ingest import TAGS, open_log
-from loglens.plans.modelstore import TRAINING_ITERATIONS, trained_models
+from loglens.plans.modelstore import TRAINING_ITERATIONS, use_trained_models
 from loglens.plans.streams import ingest_writer, submissions_path
 from loglens.session import run_dir
 from loglens.sources import models as model_io
@@ -42,35 +42,29 @@ class Application:
 
 
 def _monitor(
-    spark: SparkSession, root: str, features_path: str, classifier_path: str, max_files_per_trigger: int | None
-) -> tuple:
-    """The monitor's writer and summary, with saved models, over the log below ``root``."""
+    spark: SparkSession, root: str, registry: str, max_files_per_trigger: int | None = None
+) -> tuple[DataStreamWriter, monitor.RunningSummary]:
+    """The monitor's writer and summary, with the model in use, over the log below ``root``."""
     log = topic_log.read_log_stream(
         spark, f"{root}/log", max_files_per_trigger=max_files_per_trigger, extra_columns=TAGS
     )
-    features = model_io.load_features(features_path)
-    classifier = model_io.load_classifier(classifier_path).bestModel
+    features, classifier = model_io.load_model_in_use(spark, registry)
     scored = sc.score_events(log, SPEC, features, classifier, null_failed_time=False)
     summary = monitor.RunningSummary(spark, f"{root}/monitor", SUMMARY)
     return monitor.summary_writer(monitor.summarise_stream(scored), summary.checkpoint), summary
 
 
 def start_application(
-    spark: SparkSession,
-    posts_path: str,
-    root: str,
-    features_path: str,
-    classifier_path: str,
-    interval: str = "10 seconds",
+    spark: SparkSession, posts_path: str, root: str, registry: str, interval: str = "10 seconds"
 ) -> Application:
     """Ingest posts as their files arrive and monitor them, until stopped.
 
     ``root`` takes the log, the archive, the rejected posts and both checkpoints; a later call with the
-    same ``root``, also by another application, goes on where this one stopped. The models are loaded
-    from where training saved them.
+    same ``root``, also by another application, goes on where this one stopped. The model is the one that
+    ``registry`` has in use at the start.
     """
     open_log(spark, f"{root}/log")
-    writer, summary = _monitor(spark, root, features_path, classifier_path, None)
+    writer, summary = _monitor(spark, root, registry)
     ingest = start(ingest_writer(spark, posts_path, root), available_now=False, interval=interval)
     return Application(ingest, summary.follow(start(writer, available_now=False, interval=interval)), summary)
 
@@ -86,13 +80,13 @@ def ingest_and_monitor(
     """Take all posts there are through the application; per key and 4-minute window, what was scored.
 
     As :func:`start_application`, but each half stops when it has read everything. ``posts_path`` names a
-    folder of submission files instead of the table of ``data_dir``.
+    folder of submission files instead of the table of ``data_dir``. The models trained on the labelled
+    table are put in use below ``root`` first, unless a model is in use there.
     """
     root = root or run_dir(spark, "application")
-    models = trained_models(spark, data_dir, GBTParams(max_iter=max_iter or TRAINING_ITERATIONS))
+    use_trained_models(spark, data_dir, f"{root}/registry", GBTParams(max_iter=max_iter or TRAINING_ITERATIONS))
     start(ingest_writer(spark, posts_path or submissions_path(data_dir), root, max_files_per_trigger)).awaitTermination()
     open_log(spark, f"{root}/log")
-    paths = f"{models.root}/features", f"{models.classifier_root}/classifier"
-    writer, summary = _monitor(spark, root, *paths, max_files_per_trigger)
+    writer, summary = _monitor(spark, root, f"{root}/registry", max_files_per_trigger)
     start(writer).awaitTermination()
     return summary.current()

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,7 @@ def _finished_root(spark: SparkSession, base: str) -> str | None:
     """The run folder recorded as finished below ``base``, if any."""
     try:
         return spark.read.parquet(f"{base}/finished").first()["root"]
-    except Exception:
+    except AnalysisException:  # nothing was recorded
         return None
 
 
@@ -142,22 +143,25 @@ def trained_models(
         return _LOADED[base]
     splits_root = featurized_splits(spark, data_dir, seed)
     root = _finished_root(spark, base)
-    found = None
     if root is not None:
-        try:
-            found = TrainedModels(
-                splits_root,
-                model_io.load_features(f"{splits_root}/features"),
-                model_io.load_classifier(f"{root}/classifier"),
-                params,
-                folds,
-            )
-        except Exception:
-            found = None
-    if found is None:
+        found = TrainedModels(
+            splits_root,
+            model_io.load_features(f"{splits_root}/features"),
+            model_io.load_classifier(f"{root}/classifier"),
+            params,
+            folds,
+        )
+    else:
         root = f"{base}/{uuid.uuid4().hex}"
         found = train_run(spark, splits_root, root, params, folds, seed)
         _mark_finished(spark, base, root)
     found.classifier_root = root
     _LOADED[base] = found
     return found
+
+
+def use_trained_models(spark: SparkSession, data_dir: str, registry: str, params: GBTParams | None = None) -> None:
+    """Put the models of the labelled table in use in a registry that has none in use yet."""
+    if model_io.model_in_use(spark, registry) is None:
+        models = trained_models(spark, data_dir, params)
+        model_io.use_model(spark, registry, model_io.register_model(models.features, models.best, registry))

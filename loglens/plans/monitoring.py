@@ -257,7 +257,7 @@ SELECT f.label_index, l.label, f.support, f.predicted, f.precision, f.recall, f.
 FROM f1s f LEFT JOIN labels l ON l.idx = f.label_index
 """
 
-_EVENTS_CTE = (
+EVENTS_CTE = (
     _VALID_LABELS_CTE
     + """,
 texts AS (
@@ -304,7 +304,7 @@ events AS (
 )
 
 DECODE_FAILURES_SQL = f"""
-WITH {_EVENTS_CTE},
+WITH {EVENTS_CTE},
 classified AS (
   SELECT topic, CASE
     WHEN NOT is_object THEN 'invalid_json'
@@ -324,7 +324,7 @@ SELECT topic, error, count(*) AS events FROM classified WHERE error IS NOT NULL
 
 def _window_summary_sql(width_us: int) -> str:
     return f"""
-WITH {_EVENTS_CTE},
+WITH {EVENTS_CTE},
 scored AS (
   SELECT key, event_time, p.idx AS inferred,
          CASE WHEN e.predicted = e.label THEN 1.0 ELSE 0.0 END AS matched

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import features as fx
 from loglens.operators import metrics
-from loglens.operators.scoring import label_text
+from loglens.operators.scoring import label_text, score_people
 from loglens.operators.training import (
     PREDICTION,
     GBTParams,
@@ -190,6 +190,20 @@ def persons_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return rows.select(*columns)
 
 
+def score_csv_file(spark: SparkSession, csv_path: str, registry: str) -> DataFrame:
+    """Score the people of a header CSV file with the model that ``registry`` has in use; trains nothing.
+
+    One row per line: person_id, prediction (a class index), predicted_label and error, which says why a
+    person cannot be scored. The file needs no label. It may have a column person_id; else the lines are
+    numbered, with gaps.
+    """
+    features, classifier = model_io.load_model_in_use(spark, registry)
+    people = persons_from_csv(spark, csv_path)
+    number = F.col(SPEC.id_col).try_cast("bigint") if SPEC.id_col in people.columns else F.monotonically_increasing_id()
+    scored = score_people(people.withColumn(SPEC.id_col, number), SPEC, features, classifier)
+    return scored.select(SPEC.id_col, "prediction", "predicted_label", "error")
+
+
 def train_from_csv(spark: SparkSession, csv_path: str, root: str, max_iter: int | None = None) -> DataFrame:
     """Train from a header CSV file; save both models below ``root`` and report validation quality.
 

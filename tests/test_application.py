@@ -50,8 +50,7 @@ def test_application_goes_on_in_another_session(spark, sf0001, scratch):
 
     _write(posts.slice(2 * third), folder, "c")
     later = configure(spark.newSession())
-    paths = f"{models.root}/features", f"{models.classifier_root}/classifier"
-    running = application.start_application(later, folder, root, *paths, interval="1 second")
+    running = application.start_application(later, folder, root, f"{root}/registry", interval="1 second")
     try:
         end = time.time() + 90
         while time.time() < end and running.summary.current().agg(F.sum("events")).first()[0] < sum(r[-1] for r in want):

@@ -14,16 +14,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from loglens.llm.byte_runs import cut_runs
-from loglens.llm.common import DEALS, join_dealt, read_table, settle
+from loglens.llm.common import DEALS, read_table, settle
 from loglens.llm.hashing import RangeHashes, slices
 
 # A chunk reaches from the GRAM bytes before one cut to the next cut, over MOST_CHUNK bytes at most.
-GRAM, WINDOW, MOST_CHUNK = 32, 64, 512
+GRAM, WINDOW, MOST_CHUNK = 32, 128, 512
 # Cuts behind equal hashes are LEAST_PERIOD bytes apart at least: "-----" is not cut at each byte.
 LEAST_PERIOD = 24
 # Bytes compared on each side of a run. A passage has its first whole chunk within GRAM + WINDOW bytes.
@@ -33,6 +33,9 @@ LEAST_RUN = 120
 # The uses of a chunk that more places than this repeat are dealt out in the join with its surroundings.
 MANY = 200
 
+# A digest that more than one in so many repeated chunks have is hot: there are no more of them than that.
+MOST_HOT = 1000
+
 _GEAR = np.random.default_rng(3).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -200,6 +203,33 @@ def extensions(docs: DataFrame, again: DataFrame) -> DataFrame:
     return pairs.select("text_id", start.alias("start"), (start + F.col("same")).alias("end"))
 
 
+def _deals(hot: Column) -> Column:
+    """All deals for a hot digest, the first one for another."""
+    return F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0))))
+
+
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Chunks that stand elsewhere too, but for the first one of each, beside the place of that one.
+
+    Digests alone are counted first. Chunks are shuffled whole once, and only those with a repeated digest
+    go on. Chunks with a hot digest are dealt out over several tasks.
+    """
+    counts = settle(chunks(docs).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    counts = counts.select("digest", (F.col("n") * MOST_HOT > total).alias("hot"))
+    hot = F.broadcast(counts.where("hot"))  # at most MOST_HOT rows
+    deal = F.when(F.col("hot"), F.pmod(F.xxhash64("text_id"), F.lit(DEALS))).otherwise(0).cast("int")
+    found = chunks(docs).join(hot, "digest", "left").withColumn("deal", deal).drop("hot")
+    found = settle(found.join(counts.select("*", _deals(F.col("hot")).alias("deal")), ["digest", "deal"]))
+    place = F.struct("doc_id", "text_id", "start")
+    first = found.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max("hot").alias("hot"))
+    first = first.where("n > 1").select("digest", "check", "n", "first", _deals(F.col("hot")).alias("deal"))
+    again = found.join(first, ["digest", "check", "deal"]).where(~place.eqNullSafe(F.col("first")))
+    return again.select(
+        "text_id", "start", "end", "n", F.col("first.text_id").alias("first_text"), F.col("first.start").alias("first_start")
+    )
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove passages that stand in a document with a smaller doc_id, or earlier in the same one.
 
@@ -209,13 +239,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.withColumn("text_id", F.xxhash64("doc_id", "text"))
-    found, place = chunks(rows), F.struct("doc_id", "text_id", "start")
-    first = found.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    again = join_dealt(found, first.where("n > 1"), ["digest", "check"], "text_id").where(~place.eqNullSafe(F.col("first")))
-    again = again.select(
-        "text_id", "start", "end", "n", F.col("first.text_id").alias("first_text"), F.col("first.start").alias("first_start")
-    )
-    again = settle(again)
+    again = settle(repeated_chunks(rows))
     runs = again.select("text_id", "start", "end").union(extensions(rows, again))
     cut = cut_runs(rows, runs, LEAST_RUN)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")

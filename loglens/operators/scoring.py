@@ -45,10 +45,12 @@ def label_text(index: Column, labels: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in labels]), index.cast("int") + F.lit(1))
 
 
-def label_index(text: Column, labels: Sequence[str]) -> Column:
-    """Class index of a label text (null when unknown)."""
-    lookup = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(float(i)))])
-    return F.element_at(lookup, text)
+def index_of(text: Column, indexes: dict[str, float]) -> Column:
+    """Class index of a label text among the few given; null for any other."""
+    index = F.lit(None).cast("double")
+    for label, value in indexes.items():
+        index = F.when(text == F.lit(label), F.lit(value)).otherwise(index)
+    return index
 
 
 def decode_events(records: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -128,14 +130,14 @@ def unseen_check(spec: FeatureSpec, known: dict[str, Sequence[str]]) -> Column:
     return unseen
 
 
+def with_unseen(error: Column, unseen: Column) -> Column:
+    """The decode error with ``unseen_value`` in its place: after field errors, before a bad time."""
+    return F.when(error.isin(INVALID_JSON, BAD_FIELD), error).when(unseen, F.lit(UNSEEN_VALUE)).otherwise(error)
+
+
 def classify_errors(decoded: DataFrame, spec: FeatureSpec, known: dict[str, Sequence[str]]) -> DataFrame:
     """Insert ``unseen_value`` in the error order (after field checks, before the time)."""
-    error = (
-        F.when(F.col("error").isin(INVALID_JSON, BAD_FIELD), F.col("error"))
-        .when(unseen_check(spec, known), F.lit(UNSEEN_VALUE))
-        .otherwise(F.col("error"))
-    )
-    return decoded.withColumn("error", error)
+    return decoded.withColumn("error", with_unseen(F.col("error"), unseen_check(spec, known)))
 
 
 def with_fillers(decoded: DataFrame, spec: FeatureSpec, known: dict[str, Sequence[str]]) -> DataFrame:
@@ -211,6 +213,10 @@ def score_people(people: DataFrame, spec: FeatureSpec, features: PipelineModel,
     )
 
 
+# The labels that the rule below predicts.
+BASELINE_LABELS = (" high", " low")
+
+
 def baseline_prediction(
     education_num: Column, capital_gain: Column, marital_status: Column, hours_per_week: Column
 ) -> Column:
@@ -224,4 +230,4 @@ def baseline_prediction(
         | (capital_gain > F.lit(6000))
         | ((marital_status == F.lit(" Married")) & (hours_per_week >= F.lit(45)))
     )
-    return F.when(high, F.lit(" high")).otherwise(F.lit(" low"))
+    return F.when(high, F.lit(BASELINE_LABELS[0])).otherwise(F.lit(BASELINE_LABELS[1]))

@@ -17,43 +17,24 @@ from loglens.operators import scoring as sc
 from loglens.operators.windows import newest_first, window_summary
 from loglens.plans.census import SPEC, census
 from loglens.plans.modelstore import trained_models
+from loglens.session import shared_dir
 from loglens.sources.tables import read_spread
 
-# Upper bound on distinct values collected to the driver for a lookup (labels, categories).
-LOOKUP_LIMIT = 10_000
-
-
-def label_order(valid: DataFrame) -> list[str]:
-    """Label texts in index order (falling count, ties by text); a bounded collect."""
-    rows = fx.label_indexes(valid, SPEC).orderBy("label_index").limit(LOOKUP_LIMIT + 1).collect()
-    if len(rows) > LOOKUP_LIMIT:
-        raise ValueError("too many distinct labels for a lookup")
-    return [r["label"] for r in rows]
-
-
-def known_values(valid: DataFrame) -> dict[str, list[str]]:
-    """Categorical and label values of valid rows, per column, in index order (bounded)."""
-    cols = list(SPEC.categorical) + [SPEC.label]
-    rows = fx.value_indexes(valid, cols).orderBy("column", "value_index").limit(LOOKUP_LIMIT + 1).collect()
-    if len(rows) > LOOKUP_LIMIT:
-        raise ValueError("too many distinct categorical values for a lookup")
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        out[r["column"]].append(r["value"])
-    return out
+def rule_indexes(valid: DataFrame) -> dict[str, float]:
+    """Class indexes of the labels that the baseline rule predicts; two at most, whatever labels there are."""
+    labels = fx.label_indexes(valid, SPEC).where(F.col("label").isin(*sc.BASELINE_LABELS))
+    return {row["label"]: row["label_index"] for row in labels.collect()}
 
 
 def baseline_scored_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid persons with the baseline rule's prediction index next to the label index."""
     valid = fx.valid_rows(census(spark, data_dir), SPEC)
-    labels = label_order(valid)
     predicted = sc.baseline_prediction(
         F.col("education_num"), F.col("capital_gain"), F.col("marital_status"), F.col("hours_per_week")
     )
-    return valid.select(
-        SPEC.id_col,
-        sc.label_index(F.col(SPEC.label), labels).alias(fx.LABEL_INDEX),
-        sc.label_index(predicted, labels).alias("prediction"),
+    labels = fx.label_indexes(valid, SPEC).select(F.col("label").alias(SPEC.label), F.col("label_index").alias(fx.LABEL_INDEX))
+    return valid.join(labels, SPEC.label).select(
+        SPEC.id_col, fx.LABEL_INDEX, sc.index_of(predicted, rule_indexes(valid)).alias("prediction")
     )
 
 
@@ -75,11 +56,10 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per true class, with the class's label text."""
     valid = fx.valid_rows(census(spark, data_dir), SPEC)
-    labels = label_order(valid)
     per_class = metrics.per_class_metrics(metrics.confusion_matrix(baseline_scored_census(spark, data_dir)))
-    return per_class.select(
+    return per_class.join(fx.label_indexes(valid, SPEC).select("label_index", "label"), "label_index").select(
         "label_index",
-        sc.label_text(F.col("label_index"), labels).alias("label"),
+        "label",
         "support",
         "predicted",
         "precision",
@@ -95,14 +75,26 @@ def decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be scored, counted per topic and reason."""
     valid = fx.valid_rows(census(spark, data_dir), SPEC)
-    classified = sc.classify_errors(decoded_log(spark, data_dir), SPEC, known_values(valid))
-    counts = classified.groupBy("topic", "error").agg(F.count("error").alias("events"))
-    return counts.where(F.col("events") > 0)
-
-
-def baseline_scored_events(events: DataFrame, labels: list[str]) -> DataFrame:
+    texts = [*SPEC.categorical, SPEC.label]
+    shared_dir(spark)
+    # Equal events are counted first and stored, so that the joins below neither repeat the decoding nor
+    # carry every event. The values known to training are joined, however many there are.
+    counts = decoded_log(spark, data_dir).groupBy("topic", "error", *texts).agg(F.count("*").alias("n")).checkpoint(eager=True)
+    known = fx.value_indexes(valid, texts).select("column", "value").checkpoint(eager=True)
+    unseen = F.lit(False)
+    for c in texts:
+        own = known.where(F.col("column") == c).select(F.col("value").alias(c), F.lit(True).alias(f"_known_{c}"))
+        counts = counts.join(own, c, "left")
+        unseen = unseen | F.col(f"_known_{c}").isNull()
+    classified = counts.select("topic", sc.with_unseen(F.col("error"), unseen).alias("error"), "n")
+    return classified.where("error is not null").groupBy("topic", "error").agg(F.sum("n").alias("events"))
+
+
+def baseline_scored_events(events: DataFrame, indexes: dict[str, float]) -> DataFrame:
     """Decoded events scored by the baseline rule: ``inferred`` index and ``matched`` flag.
 
+    ``indexes`` are those of :func:`rule_indexes`.
+
     Records that fail to decode keep their row with null ``inferred`` and ``matched``; ``time``
     stays the parsed event time, so windowing filters only on that cheap expression.
     """
@@ -113,14 +105,14 @@ def baseline_scored_events(events: DataFrame, labels: list[str]) -> DataFrame:
     return events.select(
         "key",
         "time",
-        F.when(ok, sc.label_index(predicted, labels)).alias("inferred"),
+        F.when(ok, sc.index_of(predicted, indexes)).alias("inferred"),
         F.when(ok, (predicted == F.col(SPEC.label)).cast("double")).alias("matched"),
     )
 
 
 def baseline_summary(spark: SparkSession, data_dir: str, width: str = "4 minutes") -> DataFrame:
     valid = fx.valid_rows(census(spark, data_dir), SPEC)
-    scored = baseline_scored_events(decoded_log(spark, data_dir), label_order(valid))
+    scored = baseline_scored_events(decoded_log(spark, data_dir), rule_indexes(valid))
     return window_summary(scored, width)
 
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loglens.operators.lookup import join_small
 from loglens.operators.ordering import number_rows
 from loglens.operators.registry import resolve_names
 from loglens.operators.rows import rows_where
+from loglens.plans import monitoring
+from tests.conftest import assert_same_rows
 
 
 def _skewed_rows(n: int = 3000):
@@ -96,3 +100,19 @@ def test_spread_leaves_wide_inputs_alone(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_more_labels_and_categories_than_a_driver_should_hold(spark, sf0001, scratch):
+    """Every person made up here has an occupation and a label of their own."""
+    people = pq.read_table(os.path.join(sf0001, "census.parquet")).to_pandas().dropna().head(1)
+    people = people.loc[people.index.repeat(10_001)].assign(person_id=range(10_001))
+    people["occupation"] = [f" job {i}" for i in range(10_001)]
+    people["label"] = [" high", " low", *(f" label {i}" for i in range(9_999))]
+    people.to_parquet(os.path.join(scratch, "census.parquet"))
+    log = pq.read_table(os.path.join(sf0001, "topic_log.parquet"))
+    pq.write_table(log, os.path.join(scratch, "topic_log.parquet"))
+    for job, sql in (
+        (monitoring.decode_failures, monitoring.DECODE_FAILURES_SQL),
+        (monitoring.match_report, monitoring.MATCH_REPORT_SQL),
+    ):
+        assert_same_rows(job(spark, scratch), scratch, sql)

@@ -50,6 +50,27 @@ def envelope(payload: Column, time_text: Column) -> Column:
     return F.to_json(F.struct(payload.alias("action"), time_text.alias("time")))
 
 
+# A JSON text in parts: strings, numbers, and everything between them.
+_JSON_PARTS = r'("(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++)'
+
+
+def _plain_number(number: Column) -> Column:
+    """One form for all ways to write a number: 1e2, 100.0 and 100 become 100."""
+    exact = number.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+    same = exact.cast("double") == number.try_cast("double")
+    return F.when(same, F.regexp_replace(plain, "^-0$", "0")).otherwise(number.try_cast("double").cast("string"))
+
+
+def canonical_json(value: Column) -> Column:
+    """A parsed value as JSON text that is equal for equal values: members sorted, numbers in one form."""
+    text = F.to_json(value)
+    parts = F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(1))
+    plain = F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), _plain_number(p)).otherwise(p))
+    # Whole numbers without a fraction or exponent, the usual case, are in that form already.
+    return F.when(text.rlike("[0-9][.eE]"), F.array_join(plain, "")).otherwise(text)
+
+
 def member(value: Column, name: str) -> Column:
     """A member of a parsed object as a variant (null when absent or not an object)."""
     return F.try_variant_get(value, f'$["{name}"]', "variant")

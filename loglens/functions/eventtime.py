@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.functions.envelopes import is_json_object
+from loglens.functions.envelopes import is_json_object, json_value, member
 
 # The only accepted shape of an event time: ISO date and time with exactly three fraction
 # digits and a literal Z (UTC).
@@ -17,9 +17,13 @@ def top_level_field(value_text: Column, name: str) -> Column:
     """A top-level member of a JSON object as text, without decoding the rest.
 
     Strings come back unquoted with escapes resolved; numbers, booleans, objects and arrays as
-    their JSON text. Null when the text is not one JSON object, lacks the member, or holds null.
+    their JSON text. Null when the text is not one JSON object, lacks the member, or holds null. The last
+    of repeated members counts.
     """
-    return F.when(is_json_object(value_text), F.get_json_object(value_text, f"$.{name}"))
+    value = member(json_value(value_text), name)
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).when(kind != "VOID", F.to_json(value))
+    return F.when(is_json_object(value_text), text)
 
 
 def parse_event_time(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.envelopes import with_parsed
+from loglens.functions.envelopes import canonical_json, with_parsed
 from loglens.functions.text import utf8_text
 from loglens.operators.ordering import number_rows
 from loglens.operators.rows import rows_where
@@ -57,14 +57,14 @@ def log_payloads(records: DataFrame) -> DataFrame:
     parsed = with_parsed(texts, "_value")
     action = F.try_variant_get(F.col("_json"), "$.action", "variant")
     has_action = F.col("_is_object") & F.try_variant_get(F.col("_json"), "$.action", "variant").isNotNull()
-    payloads = parsed.select("topic", "key", F.to_json(action).alias("payload"), has_action.alias("_ok"))
+    payloads = parsed.select("topic", "key", canonical_json(action).alias("payload"), has_action.alias("_ok"))
     return rows_where(payloads, F.col("_ok")).drop("_ok")
 
 
 def archive_payloads(archive: DataFrame) -> DataFrame:
     """(topic, key, payload) of archive rows whose message parses as JSON, canonicalised."""
     parsed = with_parsed(archive.select("topic", "key", "message"), "message")
-    payloads = parsed.select("topic", "key", F.to_json(F.col("_json")).alias("payload"))
+    payloads = parsed.select("topic", "key", canonical_json(F.col("_json")).alias("payload"))
     return rows_where(payloads, F.col("payload").isNotNull())
 
 
@@ -85,3 +85,15 @@ def reconcile(records: DataFrame, archive: DataFrame) -> DataFrame:
         F.sum("_archive").cast("bigint").alias("archive_copies"),
     )
     return counted.where(F.col("log_copies") != F.col("archive_copies"))
+
+
+def missing_documents(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """A new document (doc_id, topic, key, message) for every copy that the log has more than the archive.
+
+    The ids are random: store the result before using it twice.
+    """
+    lost = reconcile(records, archive).where("log_copies > archive_copies")
+    copies = F.explode(F.sequence(F.lit(1), F.col("log_copies") - F.col("archive_copies")))
+    lost = lost.select("topic", "key", F.col("payload").alias("message"), copies.alias("_copy"))
+    doc_id = F.substring(F.sha2(F.uuid().cast("binary"), 256), 1, 24)
+    return lost.select(doc_id.alias("doc_id"), "topic", "key", "message")

@@ -57,6 +57,25 @@ def register_topic_names(spark: SparkSession, data_dir: str, registry_path: str
     return resolved
 
 
+def repair_archive(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Add the payloads that the topic log holds and the archive lost; returns the added documents.
+
+    Documents are appended to the archive at ``archive_path``; by default that is a copy of the table, so
+    that the table stays as it is. Existing documents are not touched, and a second run adds nothing.
+    """
+    root = run_dir(spark, "repair_archive")
+    if archive_path is None:
+        archive_path = f"{root}/archive"
+        read_table(spark, data_dir, "archive").write.parquet(archive_path)
+    archive = spark.read.parquet(archive_path)
+    missing = cat.missing_documents(read_spread(spark, data_dir, "topic_log"), archive)
+    # Stored first, so that a failed append can be told from a finished one and ids are drawn once.
+    missing.write.parquet(f"{root}/added")
+    added = spark.read.parquet(f"{root}/added")
+    added.write.mode("append").parquet(archive_path)
+    return added
+
+
 # Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
 # registered as views under their names. Used by the tests to check the Spark plans.
 

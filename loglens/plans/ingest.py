@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.functions.envelopes import envelope, utc_millis_text
 from loglens.functions.text import utf8_text
 from loglens.operators import ingest as ig
 from loglens.operators.lookup import join_small
@@ -313,6 +314,73 @@ def encode_census_messages(
     return table.select(SPEC.id_col, F.lit(topic).alias("topic"), F.lit(key).alias("key"), payload.alias("message"))
 
 
+# Registered name of the topic that jobs take unless a caller chooses another.
+CENSUS_TOPIC = "census-feed"
+
+
+def registered_topic(spark: SparkSession, data_dir: str, name: str = CENSUS_TOPIC) -> str:
+    """The smallest topic id that is registered under ``name``."""
+    topic = read_table(spark, data_dir, "topics").where(F.col("name") == name).agg(F.min("topic_id")).first()[0]
+    if topic is None:
+        raise ValueError(f"no topic is registered as {name}; name one")
+    return topic
+
+
+# Columns of a header file that hold numbers.
+NUMBERS = ("age", "fnlwgt", "education-num", "capital-gain", "capital-loss", "hours-per-week")
+
+
+def messages_from_lines(lines: DataFrame) -> DataFrame:
+    """(line_id, message) for every line (line_id, line) that holds a person, with the header's names as members.
+
+    Headers and blank lines hold none. A field that is empty, missing, or no number where one belongs is
+    null; texts keep their leading space.
+    """
+    is_header = F.col("line").startswith("age,")
+    header = lines.where(is_header).select("line").first()
+    people = lines.where(~is_header & (F.trim("line") != ""))
+    fields = F.split("line", ",")
+    members = []
+    for i, name in enumerate(header["line"].split(",") if header else []):
+        text = F.get(fields, F.lit(i))
+        value = F.trim(text).try_cast("double") if name in NUMBERS else F.when(F.trim(text) != "", text)
+        members.append(value.alias(name))
+    message = F.to_json(F.struct(*members), {"ignoreNullFields": "false"}) if members else F.lit("{}")
+    return people.select("line_id", message.alias("message"))
+
+
+def load_csv_into_log(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    key: str = "census",
+    root: str | None = None,
+    batch_id: int = 0,
+) -> DataFrame:
+    """Post every person of a labelled file, given as its lines, to a topic; the posted messages.
+
+    The enveloped messages go to the log below ``root``, in line order behind the end of the given log,
+    and then, bare, to the archive. ``topic`` is by default the one registered as census-feed. Each run
+    has its own folder and posts everything again; with the same ``root`` and ``batch_id``, a run completes
+    one that failed.
+    """
+    root, topic = root or run_dir(spark, "load_csv"), topic or registered_topic(spark, data_dir)
+    posted = messages_from_lines(read_spread(spark, data_dir, "census_csv")).select(
+        F.col("line_id").alias("sub_id"),
+        F.lit(topic).alias("topic"),
+        F.lit(key).alias("log_key"),
+        envelope(F.parse_json("message"), utc_millis_text(F.current_timestamp())).alias("log_value"),
+        F.current_timestamp().alias("received_at"),
+        F.lit("accepted").alias("status"),
+    )
+    records = publish(posted, f"{root}/log", batch_id, current=read_table(spark, data_dir, "topic_log"))
+    archive_from_log(records, f"{root}/archive", batch_id)
+    message = F.to_json(F.try_variant_get(F.parse_json(utf8_text(F.col("value"))), "$.action", "variant"))
+    return records.select(
+        F.col("sub_id").alias("line_id"), "topic", "partition", "offset", utf8_text(F.col("key")).alias("key"), message.alias("message")
+    )
+
+
 # Reference SQL (DuckDB dialect) stating exactly what the jobs above return, over tables
 # registered as views under their names. Used by the tests to check the Spark plans.
 

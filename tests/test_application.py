@@ -54,7 +54,7 @@ def test_application_goes_on_in_another_session(spark, sf0001, scratch):
     try:
         end = time.time() + 90
         while time.time() < end and running.summary.current().agg(F.sum("events")).first()[0] < sum(r[-1] for r in want):
-            time.sleep(1)
+            time.sleep(3)
     finally:
         running.stop()
     assert rows_of_spark(running.summary.current()) == want

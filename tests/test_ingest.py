@@ -120,3 +120,23 @@ def test_register_twice_adds_nothing(spark, sf001, scratch):
     again = catalog.register_topic_names(spark, sf001, registry_path=path).collect()
     assert spark.read.parquet(path).count() == size
     assert all(r["existed"] for r in again)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_lines_follow_the_log_in_line_order(spark, scratch, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = ingest.load_csv_into_log(spark, data_dir, root=scratch).orderBy("line_id").collect()
+    table = spark.read.parquet(f"{data_dir}/census_csv.parquet").orderBy("line_id").collect()
+    names = table[0].line.split(",")
+    log = spark.read.parquet(f"{data_dir}/topic_log.parquet").where(f"topic = '{rows[0].topic}' and partition = 0")
+    last = log.agg({"offset": "max"}).first()[0]
+    first = 0 if last is None else last + 1
+    people = [r for r in table if r.line.strip() and not r.line.startswith("age,")]
+    assert [r.line_id for r in rows] == [r.line_id for r in people]
+    assert [r.offset for r in rows] == list(range(first, first + len(rows)))
+    for row, person in zip(rows, people):
+        fields = person.line.split(",") + [""] * len(names)
+        want = {n: (float(f) if n in ingest.NUMBERS else f) if f.strip() else None for n, f in zip(names, fields)}
+        assert json.loads(row.message) == want
+    archive = spark.read.parquet(os.path.join(scratch, "archive"))
+    assert archive.count() == len(rows)

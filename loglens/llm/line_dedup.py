@@ -1,14 +1,15 @@
 """Remove lines that many documents share.
 
-Two Bloom filters over line hashes are built partition by partition and merged: one holds what was
-seen, the other what was seen again. Only lines that the second filter reports are shuffled; their
-documents are counted exactly by a 128-bit digest of the line. A false report costs a few bytes of
-shuffle and nothing else.
+Line hashes are dealt out by range. The task of a range has two Bloom filters: one holds what was seen,
+the other what was seen again. The second filters of all ranges are gathered, and only lines that they
+report are shuffled; their documents are counted exactly by a 128-bit digest of the line. A false report
+costs a few bytes of shuffle and nothing else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,11 @@ from pyspark.sql.types import StringType
 from loglens.llm.common import join_dealt, read_table, settle
 
 MIN_DOCS = 10
-# The filters have BITS_PER_LINE bits for each line, up to MOST_BITS (128 MB each): that bounds
-# what is broadcast. Beyond it, more lines are reported and confirmed by the shuffle.
-BITS_PER_LINE = 16
+# Hashes of one range, and the bits of each of its two filters. More lines make more ranges.
+RANGE_LINES, RANGE_BITS = 1 << 22, 1 << 26
+# Bits of all gathered filters together (128 MB). Where the ranges have more, each filter is folded to its
+# share. They hold only what was seen again, so they fill with the number of different repeated lines.
 MOST_BITS = 1 << 30
-LEAST_BITS = 1 << 20
-BLOCK_BITS = 1 << 19
 HASHES = 3
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,38 +49,20 @@ def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return np.stack([(h + np.uint64(i) * step) & np.uint64(n_bits - 1) for i in range(HASHES)])
 
 
-def _mask(hashes: np.ndarray, n_bits: int) -> np.ndarray:
-    held = np.zeros(n_bits, dtype=bool)
-    held[_bits(hashes, n_bits).ravel()] = True
-    return np.packbits(held, bitorder="little").reshape(-1, BLOCK_BITS // 8)
+def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The range of each hash: its first bits. ``n_ranges`` is a power of two."""
+    if n_ranges == 1:
+        return np.zeros(len(hashes), np.int64)
+    return (hashes.view(np.uint64) >> np.uint64(65 - n_ranges.bit_length())).astype(np.int64)
 
 
-def _merge(blocks: DataFrame, *keys: str) -> DataFrame:
-    """Merge filter blocks of the same keys: what both have seen has been seen again."""
+def line_hashes(hashes: DataFrame) -> DataFrame:
+    """Hashes of lines, from one array for each document.
 
-    def merged(group: pd.DataFrame) -> pd.DataFrame:
-        once = np.zeros(BLOCK_BITS // 8, np.uint8)
-        again = once.copy()
-        for o, a in zip(group["once"], group["again"]):
-            o = np.frombuffer(o, np.uint8)
-            again |= np.frombuffer(a, np.uint8) | (once & o)
-            once |= o
-        row = group.iloc[:1].copy()
-        row["once"], row["again"] = [once.tobytes()], [again.tobytes()]
-        return row
-
-    return blocks.groupBy(*keys).applyInPandas(merged, blocks.schema)
-
-
-def repeated_filter(hashes: DataFrame, n_bits: int) -> np.ndarray:
-    """The filter of line hashes seen in two documents at least, as bytes.
-
-    ``hashes`` has one array column of 64-bit hashes for each document. The result has a fixed
-    size, whatever the input, and is gathered on the driver to be broadcast.
+    Each batch of documents gives a hash once, or twice if several of its documents have it.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, again = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for batch in batches:
             column = batch.column(0)
             values = column.flatten().to_numpy(zero_copy_only=False)
@@ -90,51 +72,68 @@ def repeated_filter(hashes: DataFrame, n_bits: int) -> np.ndarray:
             fresh = np.ones(len(values), bool)  # a document counts once for each of its lines
             fresh[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
             once, counts = np.unique(values[fresh], return_counts=True)
-            seen.append(once)
-            again.append(once[counts > 1])
-        once, counts = np.unique(np.concatenate(seen), return_counts=True)
-        if not len(once):
-            return
-        o, a = _mask(once, n_bits), _mask(np.concatenate([once[counts > 1], *again]), n_bits)
-        salt = np.random.default_rng(int(once[0]) & 0xFFFF).integers(64)
-        for block in range(len(o)):
-            if o[block].any():
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "block": pa.array([block], pa.int32()),
-                        "salt": pa.array([salt], pa.int32()),
-                        "once": [o[block].tobytes()],
-                        "again": [a[block].tobytes()],
-                    }
-                )
-
-    parts = hashes.mapInArrow(build, "block int, salt int, once binary, again binary")
-    merged = _merge(_merge(parts, "block", "salt"), "block")
-    result = np.zeros((n_bits // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for row in merged.select("block", "again").toLocalIterator():
-        result[row["block"]] = np.frombuffer(row["again"], np.uint8)
-    return result.ravel()
+            yield pa.RecordBatch.from_pydict({"hash": np.concatenate([once, once[counts > 1]])})
+
+    return hashes.mapInArrow(build, "hash long")
+
+
+class RepeatedFilter(NamedTuple):
+    """What was seen again: for each range of hashes the bits of its filter, packed into bytes."""
+
+    held: np.ndarray
+
+    def reports(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may have been seen again."""
+        n_ranges, n_bytes = self.held.shape
+        at = _bits(hashes, 8 * n_bytes)
+        own = _range_of(hashes, n_ranges)
+        return ((self.held[own, at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+
+
+def repeated_filter(hashes: DataFrame) -> RepeatedFilter:
+    """The filter of the values that occur twice at least in the column ``hash``.
+
+    A task holds the two filters of one range, whatever the number of ranges, and returns the second. The
+    result has MOST_BITS bits at most and is gathered on the driver to be broadcast.
+    """
+    n_ranges = 1 << max(0, (hashes.count() - 1) // RANGE_LINES).bit_length()
+    n_bits = min(RANGE_BITS, max(8, MOST_BITS // n_ranges))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, again, own = np.zeros(RANGE_BITS, bool), np.zeros(RANGE_BITS, bool), None
+        for batch in batches:
+            if len(batch):
+                values, counts = np.unique(batch.column("hash").to_numpy(), return_counts=True)
+                own = int(_range_of(values[:1], n_ranges)[0])
+                at = _bits(values, RANGE_BITS)
+                again[at[:, (counts > 1) | once[at].all(axis=0)]] = True
+                once[at] = True
+        if own is not None:
+            folded = np.packbits(again.reshape(-1, n_bits).any(axis=0), bitorder="little")
+            yield pa.RecordBatch.from_pydict({"range": pa.array([own], pa.int32()), "again": [folded.tobytes()]})
+
+    own = F.shiftrightunsigned("hash", 65 - n_ranges.bit_length()) if n_ranges > 1 else F.lit(0)
+    filters = hashes.repartitionById(n_ranges, own.cast("int")).mapInArrow(build, "range int, again binary")
+    held = np.zeros((n_ranges, n_bits // 8), np.uint8)
+    for row in filters.collect():
+        held[row["range"]] = np.frombuffer(row["again"], np.uint8)
+    return RepeatedFilter(held)
 
 
 def repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
     """(text_id, lines): numbers of the lines to drop, for every document that has some."""
     spark = docs.sparkSession
     hashed = docs.select(F.transform(line_keys(F.col("text")), lambda k: F.xxhash64(k)).alias("hashes"))
-    hashed = settle(hashed)
-    n_lines = hashed.agg(F.sum(F.size("hashes"))).first()[0] or 0
-    n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(n_lines * BITS_PER_LINE).bit_length()))
-    shared = spark.sparkContext.broadcast(repeated_filter(hashed, n_bits))
+    shared = spark.sparkContext.broadcast(repeated_filter(settle(line_hashes(hashed))))
 
     @F.pandas_udf("array<struct<line:int,fresh:boolean>>")
     def suspects(hashes: pd.Series) -> pd.Series:
-        held, found = shared.value, []
+        found = []
         for h in hashes:
             h = np.asarray(h, np.int64)
-            at = _bits(h, n_bits)
-            hit = ((held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
             first = np.zeros(len(h), bool)
             first[np.unique(h, return_index=True)[1]] = True
-            found.append([{"line": int(i), "fresh": bool(first[i])} for i in np.flatnonzero(hit)])
+            found.append([{"line": int(i), "fresh": bool(first[i])} for i in np.flatnonzero(shared.value.reports(h))])
         return pd.Series(found)
 
     keyed = docs.select("doc_id", text_id(), line_keys(F.col("text")).alias("keys"))
@@ -173,8 +172,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_first: b
     joined by newlines, and ``n_lines`` and ``n_dropped`` beside them. Lines are compared without
     outer ASCII white space and with A-Z in lower case; lines that are then empty always stay. A
     line repeated within one document counts once. With ``keep_first`` the first document with a key,
-    by doc_id, keeps all its lines of that key, so that one of several copies stays whole. A null text is one empty line and stays null. Repeated rows count as
-    documents of their own; an empty table gives an empty result.
+    by doc_id, keeps all its lines of that key, so that one of several copies stays whole. A null text is
+    one empty line and stays null. Repeated rows count as documents of their own; an empty table gives an
+    empty result. Columns of ``docs`` named n_lines or n_dropped give way to the new ones.
     """
     gone = repeated_lines(docs, min_docs, keep_first)
     # The row travels as one column, so that none of its own names can clash with these.

@@ -22,6 +22,8 @@ from loglens.llm.common import read_table
 LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.3
 CONTEXT = 40
+# Spans are gathered in groups of so many matches, as each step copies what its group has so far.
+GROUP = 256
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -152,8 +154,20 @@ def spans_of(text: Column, rank: int, kind: Kind) -> Column:
             F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
+    def group(state: Column, some: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), state["tail"].alias("tail"), none.alias("spans"))
+
+        def add(end: Column) -> Column:
+            return F.struct(
+                end["at"].alias("at"), end["tail"].alias("tail"), F.concat(state["spans"], end["spans"]).alias("spans")
+            )
+
+        return F.aggregate(some, begin, step, add)
+
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans"))
-    spans = F.aggregate(pairs, begin, step, lambda state: state["spans"])
+    firsts = F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(GROUP))
+    groups = F.transform(F.array(pairs), lambda p: F.transform(firsts, lambda i: F.slice(p, i + 1, F.lit(GROUP))))
+    spans = F.aggregate(F.flatten(groups), begin, group, lambda state: state["spans"])
     return F.when(text.rlike(kind.sign), spans).otherwise(none)
 
 

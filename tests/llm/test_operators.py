@@ -81,7 +81,13 @@ def test_suffix_array_is_sorted(monkeypatch, small_alphabet):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_shared_lines(docs, rows, empty, keep_first):
+@pytest.mark.parametrize("tiny", [False, True])
+def test_shared_lines(monkeypatch, docs, rows, empty, keep_first, tiny):
+    """Also with many ranges of hashes whose filters are nearly full."""
+    if tiny:
+        monkeypatch.setattr(line_dedup, "RANGE_LINES", 4)
+        monkeypatch.setattr(line_dedup, "RANGE_BITS", 64)
+        monkeypatch.setattr(line_dedup, "MOST_BITS", 256)
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, 10, keep_first).collect()}
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
@@ -222,6 +228,14 @@ def test_quality_on_held_out_rows(spark, empty):
     assert quality.score_quality(empty, labels).count() == 0
 
 
+def test_very_many_addresses_in_one_text(spark):
+    """Made-up addresses, more than are gathered at once, against a plain regular expression."""
+    text = "née: " + " é ".join(f"user{i}@example.org" for i in range(2 * personal_data.GROUP + 1))
+    plain = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in found.findings] == plain
+
+
 def test_personal_data(spark, empty):
     # Names, numbers and accounts are made up for the test.
     made = [

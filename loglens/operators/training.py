@@ -89,8 +89,6 @@ def cross_validate(
     """
     require_binary(train)
     estimator = gbt(points[0], seed=seed)
-    if len(points) == 1:
-        return _cross_validate_one_point(train, estimator, points[0], folds, id_col, seed)
     maps = []
     for p in points:
         maps.append(
@@ -122,78 +120,3 @@ def best_index(metrics: list[float]) -> int:
         if m > metrics[best]:
             best = i
     return best
-
-
-def _param_map(estimator: GBTClassifier, p: GBTParams) -> dict:
-    return {
-        estimator.maxIter: p.max_iter,
-        estimator.maxDepth: p.max_depth,
-        estimator.maxBins: p.max_bins,
-        estimator.stepSize: p.step_size,
-        estimator.minInfoGain: p.min_info_gain,
-    }
-
-
-def _cross_validate_one_point(
-    train: DataFrame, estimator: GBTClassifier, point: GBTParams, folds: int, id_col: str, seed: int
-) -> CrossValidatorModel:
-    """Cross-validation of a single grid point, with the refit running beside the folds.
-
-    With one point the best point is known before any fold is scored, so the refit on all rows
-    need not wait: the fold fits and the refit are submitted together. The result is the same
-    model ``CrossValidator`` would produce (folds from the fold column, mean weighted F1).
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    from statistics import mean, pstdev
-
-    with_folds = train.withColumn("fold", fold_number(F.col(id_col), folds, seed))
-    evaluator = weighted_f1_evaluator()
-
-    def score_fold(k: int) -> float:
-        model = estimator.fit(with_folds.where(F.col("fold") != F.lit(k)))
-        return evaluator.evaluate(model.transform(with_folds.where(F.col("fold") == F.lit(k))))
-
-    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
-        refit = pool.submit(estimator.fit, with_folds)
-        scores = list(pool.map(score_fold, range(folds)))
-        best = refit.result()
-    model = CrossValidatorModel(best, avgMetrics=[mean(scores)], stdMetrics=[pstdev(scores)])
-    model.set(model.estimator, estimator)
-    model.set(model.estimatorParamMaps, [_param_map(estimator, point)])
-    model.set(model.evaluator, evaluator)
-    model.set(model.numFolds, folds)
-    model.set(model.foldCol, "fold")
-    model.set(model.seed, seed)
-    return model
-
-
-def fold_scores(
-    train: DataFrame,
-    points: list[GBTParams],
-    folds: int = 3,
-    id_col: str = "person_id",
-    seed: int = 42,
-    parallelism: int = 8,
-) -> list[float]:
-    """Mean weighted F1 over ``folds`` folds for every grid point, without any refit.
-
-    Every (point, fold) fit is independent, so they are submitted together (up to
-    ``parallelism`` at once); each fit is itself a distributed job. Folds come from a hash
-    of the row id, as in :func:`cross_validate`.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    from statistics import mean
-
-    require_binary(train)
-    with_folds = train.withColumn("fold", fold_number(F.col(id_col), folds, seed))
-    evaluator = weighted_f1_evaluator()
-
-    def score(task: tuple[int, int]) -> float:
-        point, k = task
-        model = gbt(points[point], seed=seed).fit(with_folds.where(F.col("fold") != F.lit(k)))
-        return evaluator.evaluate(model.transform(with_folds.where(F.col("fold") == F.lit(k))))
-
-    tasks = [(p, k) for p in range(len(points)) for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        results = list(pool.map(score, tasks))
-    return [mean(results[p * folds : (p + 1) * folds]) for p in range(len(points))]

@@ -17,8 +17,8 @@ from loglens.operators.training import (
     PREDICTION,
     GBTParams,
     best_index,
+    cross_validate,
     fit_gbt,
-    fold_scores,
     grid_points,
 )
 from loglens.plans.census import SPEC, census, featurize_and_split_to
@@ -79,8 +79,8 @@ def cross_validate_grid(
 ) -> DataFrame:
     """Mean cross-validated weighted F1 of every grid point; the best one is marked.
 
-    The default grid is the single full training configuration (120 trees). Grid points and
-    folds are fitted concurrently; nothing is refitted, since only the comparison is wanted.
+    The default grid is the single full training configuration (120 trees), whose scores are
+    stored with the trained model. Folds of other grids are fitted concurrently.
     """
     points = grid_points(grid or {})
     models = trained_models(spark, data_dir, _params(None), folds, seed)
@@ -90,7 +90,7 @@ def cross_validate_grid(
     else:
         train = models.split(spark, 1).persist()
         try:
-            scores = fold_scores(train, points, folds=folds, id_col=SPEC.id_col, seed=seed)
+            scores = list(cross_validate(train, points, folds=folds, id_col=SPEC.id_col, seed=seed).avgMetrics)
         finally:
             train.unpersist()
     best = best_index(scores)

@@ -83,9 +83,8 @@ def cross_validate(
 ) -> CrossValidatorModel:
     """k-fold cross-validation by weighted F1, then a refit of the best point on all rows.
 
-    Folds come from a hash of the row id, so they do not change with partitioning. Fold fits
-    run concurrently (``parallelism``, default one per fold): each tree level is a small
-    distributed job, and running the folds side by side keeps the cluster busy.
+    Folds come from a hash of the row id, so they do not change with partitioning. One fold follows
+    the other; up to ``parallelism`` grid points (default ``folds``) are fitted at once in each.
     """
     require_binary(train)
     estimator = gbt(points[0], seed=seed)

@@ -80,7 +80,7 @@ def cross_validate_grid(
     """Mean cross-validated weighted F1 of every grid point; the best one is marked.
 
     The default grid is the single full training configuration (120 trees), whose scores are
-    stored with the trained model. Folds of other grids are fitted concurrently.
+    stored with the trained model. Other grids are fitted when asked for.
     """
     points = grid_points(grid or {})
     models = trained_models(spark, data_dir, _params(None), folds, seed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -150,6 +151,38 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_targets_share_words_by_weight(spark):
+    """Against the one rate at which the capped shares add up, found by halving an interval."""
+    sizes = {"b": 900, "a": 40, "Z": 5000, "é": 700, "c": 1, "d": 0, None: 2500}
+    order = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None]
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
+    low, high, goal = 0.0, 1e6, 1.5 * sum(sizes.values())
+    for _ in range(200):
+        rate = (low + high) / 2
+        given = sum(min(weights[s] * rate, 2 * sizes[s]) for s in sizes)
+        low, high = (rate, high) if given < goal else (low, rate)
+    got = mixing.targets_by_weight(spark.createDataFrame(list(sizes.items()), "source string, source_size long"))
+    want = {s: pytest.approx(min(weights[s] * rate, 2 * sizes[s])) for s in sizes}
+    assert {r.source: r.target for r in got.collect()} == want
+
+
+def test_edited_texts_mix_neighbours(spark, tmp_path):
+    """Against plain slices; the next document is the one with the next smaller id."""
+    rng = random.Random(12)
+    made = [text_of(rng, 90), "", None, "é𝄞" * 40, text_of(rng, 3), text_of(rng, 200)]
+    made += [made[0], made[0]]
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    for doc_id, text in enumerate(made):
+        text, following = text or "", made[doc_id - 1] or ""
+        cut = len(text) // 3
+        edited = text[: len(text) - cut] + following[:cut]
+        assert got[doc_id].n_chars == len(text)
+        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert got[0].fingerprint == got[6].fingerprint == got[7].fingerprint
+    assert got[7].near_next == 1 and got[6].near_next < 0.1
+
+
 def test_rows_without_an_id_keep_their_own_decision(spark):
     rng = random.Random(8)
     made = [(None if i % 2 else 7, text_of(rng, 20), rng.choice(["a", "b", "c", None])) for i in range(400)]

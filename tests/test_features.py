@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.sql import functions as F
+
 from loglens.plans import census
 from tests.conftest import rows_of_sql
 
@@ -89,3 +91,22 @@ def test_encoded_messages_round_trip(spark, sf0001):
         src.pop("person_id")
         assert {k.replace("-", "_"): v for k, v in msg.items()} == src
         assert r["topic"] == "t" and r["key"] == "census"
+
+
+def test_splitting_reads_valid_rows_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(person):
+        reads.add(1)
+        return person
+
+    # People made up for the test.
+    people = spark.range(40).select(
+        counted("id").alias(census.SPEC.id_col),
+        *[(F.col("id") % (i + 7)).cast("double").alias(c) for i, c in enumerate(census.SPEC.numeric)],
+        *[(F.col("id") % (i + 2)).cast("string").alias(c) for i, c in enumerate((*census.SPEC.categorical, census.SPEC.label))],
+    )
+    paths = census.featurize_and_split_to(people, f"{scratch}/out")
+    assert spark.read.parquet(paths["splits"]).count() == 40
+    assert reads.value == 40

@@ -6,7 +6,10 @@ import math
 import os
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import CrossValidator
 
+from loglens.operators.training import GBTParams, cross_validate
 from loglens.plans import monitoring, training
 
 
@@ -66,3 +69,29 @@ def test_grid_marks_one_best_point(spark, sf001):
     assert len(rows) == 2 and sum(r["best"] for r in rows) == 1
     best = max(rows, key=lambda r: r["mean_f1"])
     assert best["best"]
+
+
+@pytest.mark.parametrize(
+    "fit, estimator, read",
+    [
+        (
+            lambda rows, params: cross_validate(rows, [params], folds=2),
+            CrossValidator,
+            {"norm_features", "label_index", "fold"},
+        ),
+    ],
+)
+def test_training_keeps_only_the_columns_it_reads(spark, monkeypatch, fit, estimator, read):
+    people = [(i, Vectors.dense(i % 7, i % 3), float(i % 7 > 3), "unused") for i in range(60)]
+    rows = spark.createDataFrame(people, ["person_id", "norm_features", "label_index", "label"])
+    given, fit_rows = [], estimator.fit
+
+    def watched(self, dataset, *args):
+        given.append((set(dataset.columns), dataset.storageLevel.useMemory, dataset))
+        return fit_rows(self, dataset, *args)
+
+    monkeypatch.setattr(estimator, "fit", watched)
+    fit(rows, GBTParams(max_iter=1, max_depth=1))
+    columns, kept, dataset = given[0]
+    assert columns == read and kept
+    assert not dataset.storageLevel.useMemory

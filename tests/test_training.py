@@ -6,10 +6,11 @@ import math
 import os
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator
 
-from loglens.operators.training import GBTParams, cross_validate
+from loglens.operators.training import GBTParams, cross_validate, fit_gbt
 from loglens.plans import monitoring, training
 
 
@@ -74,6 +75,7 @@ def test_grid_marks_one_best_point(spark, sf001):
 @pytest.mark.parametrize(
     "fit, estimator, read",
     [
+        (fit_gbt, GBTClassifier, {"norm_features", "label_index"}),
         (
             lambda rows, params: cross_validate(rows, [params], folds=2),
             CrossValidator,

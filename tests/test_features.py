@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from loglens.operators import features as fx
 from loglens.plans import census
 from tests.conftest import rows_of_sql
 
@@ -110,3 +111,26 @@ def test_splitting_reads_valid_rows_once(spark, scratch):
     paths = census.featurize_and_split_to(people, f"{scratch}/out")
     assert spark.read.parquet(paths["splits"]).count() == 40
     assert reads.value == 40
+
+
+def test_missing_columns_are_named_for_incomplete_rows_only(spark, monkeypatch):
+    named = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(names):
+        named.add(1)
+        return names
+
+    names_of = fx.null_column_names
+    monkeypatch.setattr(fx, "null_column_names", lambda columns: counted(names_of(columns)))
+    # People made up for the test: every tenth has no age, and the last has no label either.
+    person = F.col("id")
+    people = spark.range(40).select(
+        person.alias("person_id"),
+        *[F.when((person % 10 != 9) | F.lit(c != "age"), 1.0).alias(c) for c in census.SPEC.numeric],
+        *[F.lit("a").alias(c) for c in census.SPEC.categorical],
+        F.when(person != 39, "b").alias("label"),
+    )
+    found = {r["person_id"]: r["null_columns"] for r in fx.invalid_rows(people, census.SPEC).collect()}
+    assert found == {9: ["age"], 19: ["age"], 29: ["age"], 39: ["age", "label"]}
+    assert named.value == 4

@@ -97,3 +97,11 @@ def test_training_keeps_only_the_columns_it_reads(spark, monkeypatch, fit, estim
     columns, kept, dataset = given[0]
     assert columns == read and kept
     assert not dataset.storageLevel.useMemory
+
+
+def test_people_from_csv_keep_their_texts_as_written(spark, scratch):
+    # Made-up people: a column of codes that looks like numbers.
+    with open(os.path.join(scratch, "people.csv"), "w") as out:
+        out.write("person_id,age,workclass,hours-per-week\n7, 39,007,40\n12345678901, 41.5,010, \n")
+    people = training.persons_from_csv(spark, scratch).orderBy("age").collect()
+    assert [tuple(p) for p in people] == [("7", 39.0, "007", 40.0), ("12345678901", 41.5, "010", None)]
